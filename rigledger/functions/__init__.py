@@ -3,7 +3,9 @@
 from rigledger.functions.columns import (
     device_id_from_path,
     iso_instant,
-    is_local_time_text,
+    is_ledger_date,
+    is_number_text,
+    ledger_day,
     local_text_to_epoch,
     millis_to_timestamp,
     to_decimal,
@@ -30,7 +32,9 @@ __all__ = [
     "daily_wh_from_mean",
     "device_id_from_path",
     "iso_instant",
-    "is_local_time_text",
+    "is_ledger_date",
+    "is_number_text",
+    "ledger_day",
     "local_text_to_epoch",
     "millis_to_timestamp",
     "projection_columns",

@@ -25,6 +25,11 @@ LOCAL_TIME_PATTERN = (
     r"(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}(?:[.][0-9]+)?))?$"
 )
 
+# The stricter ledger date: 'yyyy-MM-dd' or 'yyyy-MM-dd H:m:s' with a space.
+LEDGER_DATE_PATTERN = (
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$"
+)
+
 # Log file names end with '-log-<n>.json'; what comes before is the device id.
 LOG_SUFFIX_PATTERN = r"-log-[0-9]+[.]json$"
 
@@ -93,7 +98,7 @@ def written_day(c: Column | str) -> Column:
     return F.when(t.rlike(WRITTEN_DAY_PATTERN), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
-def local_text_to_epoch(c: Column | str, tz: str = "UTC") -> Column:
+def local_text_to_epoch(c: Column | str, tz: str = "UTC", pattern: str = LOCAL_TIME_PATTERN) -> Column:
     """Epoch seconds of a local wall-clock text read in zone ``tz``.
 
     Accepts 'yyyy-MM-dd H:m:s' (one- or two-digit time fields), the same with
@@ -104,7 +109,7 @@ def local_text_to_epoch(c: Column | str, tz: str = "UTC") -> Column:
     t = col_of(c)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, LOCAL_TIME_PATTERN, i)
+        return F.regexp_extract(t, pattern, i)
 
     def time_part(i: int, dtype: str) -> Column:
         return F.coalesce(F.nullif(part(i), F.lit("")).try_cast(dtype), F.lit(0).cast(dtype))
@@ -118,13 +123,24 @@ def local_text_to_epoch(c: Column | str, tz: str = "UTC") -> Column:
         time_part(6, "decimal(16,6)"),
         F.lit(tz),
     )
-    return F.when(t.rlike(LOCAL_TIME_PATTERN), F.unix_seconds(ts))
+    return F.when(t.rlike(pattern), F.unix_seconds(ts))
 
 
-def is_local_time_text(c: Column | str) -> Column:
-    """True when the text is a valid ledger date ('yyyy-MM-dd' with optional 'H:m:s')."""
+def is_ledger_date(c: Column | str) -> Column:
+    """True when the text is a real 'yyyy-MM-dd' or 'yyyy-MM-dd H:m:s' date; never null."""
     t = col_of(c)
-    return F.coalesce(local_text_to_epoch(t, "UTC").isNotNull(), F.lit(False))
+    return F.coalesce(local_text_to_epoch(t, "UTC", LEDGER_DATE_PATTERN).isNotNull(), F.lit(False))
+
+
+def ledger_day(c: Column | str) -> Column:
+    """The calendar day of a valid ledger date text, else null."""
+    t = col_of(c)
+    return F.when(is_ledger_date(t), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
+
+
+def is_number_text(c: Column | str) -> Column:
+    """True when the trimmed text reads as a decimal number; never null."""
+    return F.coalesce(F.trim(col_of(c)).rlike(NUMBER_PATTERN), F.lit(False))
 
 
 def utc_midnight_epoch(day: Column | str) -> Column:
