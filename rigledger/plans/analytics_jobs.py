@@ -1 +1,68 @@
-"""placeholder"""
+"""Timeline, approximate, graph and model jobs over the stored tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rigledger.operators import approx, graph, models, timeline
+from rigledger.sources.tables import read_table
+
+
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "power_readings")
+
+
+def power_offline_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.power_offline_gaps(_readings(spark, tables_dir))
+
+
+def time_weighted_daily_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.time_weighted_daily_energy(_readings(spark, tables_dir))
+
+
+def approx_daily_watts_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_watts_quantiles(_readings(spark, tables_dir))
+
+
+def approx_active_devices_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_active_devices_daily(_readings(spark, tables_dir))
+
+
+def sampled_monthly_cost_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_monthly_cost_estimate(_readings(spark, tables_dir))
+
+
+def approx_top_payout_rigs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_payout_rigs(read_table(spark, tables_dir, "payouts"))
+
+
+def wallet_rig_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.wallet_rig_groups(read_table(spark, tables_dir, "payouts"))
+
+
+def device_power_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.device_power_states(_readings(spark, tables_dir))
+
+
+def monthly_energy_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.monthly_energy_forecast(_readings(spark, tables_dir))
+
+
+def payout_energy_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.payout_energy_regression(_readings(spark, tables_dir), read_table(spark, tables_dir, "payouts"))
+
+
+def power_outlier_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.power_outlier_readings(_readings(spark, tables_dir))
+
+
+def device_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.device_profile_clusters(_readings(spark, tables_dir))
+
+
+def daily_payout_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.daily_payout_forecast(
+        _readings(spark, tables_dir),
+        read_table(spark, tables_dir, "payouts"),
+        read_table(spark, tables_dir, "price_snapshots"),
+    )
