@@ -7,9 +7,13 @@ decides whether to show, write or stream it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rigledger.operators import energy, mining
+from rigledger.plans.incremental import export_report_by_month as export_by_month
+from rigledger.sources.storage import work_dir
 from rigledger.sources.tables import read_table
 
 
@@ -108,3 +112,9 @@ def unknown_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mining_report_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.mining_report_coverage(daily_mining_report(spark, tables_dir))
+
+
+def export_report_by_month(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the daily mining report partitioned by year and month; return the folder read back."""
+    target = root or work_dir(spark, f"exports/daily_mining_report/{uuid.uuid4().hex[:12]}")
+    return export_by_month(daily_mining_report(spark, tables_dir), target)
