@@ -93,27 +93,25 @@ def priced_daily_payouts(payouts: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def daily_mining_report(
-    readings: DataFrame,
-    payouts: DataFrame,
+def combine_daily_sides(
+    energy_stats: DataFrame,
+    payout_totals: DataFrame,
     prices: DataFrame,
     devices: DataFrame,
     rate: float = DEFAULT_RATE,
 ) -> DataFrame:
-    """Per device and day: power statistics, electricity cost, payouts, price and payout value.
+    """The daily mining report from per-(day, device) energy statistics and payout totals.
 
-    * Energy: UTC days of the readings, device ids from the log file names.
-    * Payouts: written days, rig ids as written, each group paired with every
-      price snapshot of its day (null price when there is none).
-    * The two sides meet in a full outer join on (day, device_id); null keys
-      never match, so such rows stay unmatched.
+    * Payout groups pair with every price snapshot of their written day
+      (null price when there is none), before the sides meet.
+    * The sides meet in a full outer join on (day, device_id); null keys never
+      match, so such rows stay unmatched.
     * Device names join on the energy side's id, so payout-only rows have no
       name.  A device listed twice yields two rows.  Nothing is deduplicated.
     """
-    energy = with_daily_cost(daily_power_stats(readings), rate).withColumn(
-        "energy_device_id", F.col("device_id")
-    )
-    priced = priced_daily_payouts(payouts, prices).drop("payout_value")
+    energy = with_daily_cost(energy_stats, rate).withColumn("energy_device_id", F.col("device_id"))
+    day_prices = broadcast_if_small(daily_prices(prices).where(F.col("day").isNotNull()))
+    priced = payout_totals.join(day_prices, on="day", how="left")
     joined = energy.join(priced, on=["day", "device_id"], how="full")
     names = broadcast_if_small(
         devices.select(F.col("id").alias("energy_device_id"), F.col("name").alias("device_name"))
@@ -130,6 +128,25 @@ def daily_mining_report(
     )
 
 
+def daily_mining_report(
+    readings: DataFrame,
+    payouts: DataFrame,
+    prices: DataFrame,
+    devices: DataFrame,
+    rate: float = DEFAULT_RATE,
+) -> DataFrame:
+    """Per device and day: power statistics, electricity cost, payouts, price and payout value.
+
+    Energy uses the UTC days of the readings and device ids from the log
+    file names; payouts use their written days and rig ids as written.  Both
+    sides are aggregated to one row per (day, device) before any join (see
+    :func:`combine_daily_sides` for how they meet).
+    """
+    return combine_daily_sides(
+        daily_power_stats(readings), daily_payout_totals(payouts), prices, devices, rate
+    )
+
+
 def daily_mining_margin(
     readings: DataFrame,
     payouts: DataFrame,

@@ -102,36 +102,29 @@ def relative_file_path(file_uri: F.Column, root: str) -> F.Column:
     return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
-def read_power_log_tree(spark: SparkSession, root: str | list[str], glob: str | None = None) -> DataFrame:
-    """Every record of every JSON power log file below ``root``, at any depth.
-
-    ``root`` may also be a list of landing roots (for example a primary and a
-    re-delivery area); paths are then relative to each file's own root.
+def parse_power_log_files(raw: DataFrame, root: str, delivery_folders: bool = False) -> DataFrame:
+    """Records of whole-text log files (``value`` plus Spark's ``_metadata``), one row per record.
 
-    A log file holds one JSON array of ``{"ts": epoch_ms, "pw": power}``
-    objects.  Each file is read whole as text and parsed with a declared
-    schema; ``posexplode`` gives each record its 0-based position in the
-    file.  The file's modification time is when it landed.
+    Each file holds one JSON array of ``{"ts": epoch_ms, "pw": power}``
+    objects, parsed with a declared schema; ``posexplode`` gives each record
+    its 0-based position in the file.  The file's modification time is when it
+    landed.  With ``delivery_folders`` every file sits in a delivery folder
+    directly below ``root`` (one folder per upload), which is not part of the
+    log path.  A file that does not parse as an array gives one row with null
+    line_no, ts and pw, so it can be quarantined.
 
     Columns: log_file (path below the root), line_no, ts, pw, landed_at,
-    device_id (from the file name).  A file that does not parse as an array
-    gives one row with null line_no, ts and pw, so it can be quarantined.
+    device_id (from the file name).
     """
-    if isinstance(root, list):
-        from functools import reduce
-
-        parts = [read_power_log_tree(spark, r, glob) for r in root]
-        return reduce(lambda a, b: a.unionByName(b), parts)
-    reader = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(root)
-    files = raw.select(
-        relative_file_path(F.col("_metadata.file_path"), root).alias("log_file"),
+    rel = relative_file_path(F.col("_metadata.file_path"), root)
+    if delivery_folders:
+        rel = F.regexp_replace(rel, r"^[^/]*/", "")
+    parsed = raw.select(
+        rel.alias("log_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.from_json("value", f"array<{POWER_LOG_RECORD}>").alias("records"),
     )
-    exploded = files.select(
+    exploded = parsed.select(
         "log_file", "landed_at", F.posexplode_outer("records").alias("line_no", "record")
     )
     return exploded.select(
@@ -144,6 +137,27 @@ def read_power_log_tree(spark: SparkSession, root: str | list[str], glob: str |
     )
 
 
+def read_power_log_tree(
+    spark: SparkSession, root: str | list[str], glob: str | None = None, delivery_folders: bool = False
+) -> DataFrame:
+    """Every record of every JSON power log file below ``root``, at any depth.
+
+    Each file is read whole as text (log files are small and never split) and
+    parsed by :func:`parse_power_log_files`.  ``root`` may also be a list of
+    landing roots (for example a primary and a re-delivery area); paths are
+    then relative to each file's own root.
+    """
+    if isinstance(root, list):
+        from functools import reduce
+
+        parts = [read_power_log_tree(spark, r, glob, delivery_folders) for r in root]
+        return reduce(lambda a, b: a.unionByName(b), parts)
+    reader = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return parse_power_log_files(reader.text(root), root, delivery_folders)
+
+
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table at ``path``, or None when nothing is stored there yet."""
     from pyspark.errors import AnalysisException
