@@ -64,8 +64,8 @@ def device_id_from_path(c: Column | str) -> Column:
     Only the last path segment counts, at any depth; a final '-log-<digits>.json'
     is removed and a name without that suffix is kept whole.
     """
-    name = F.regexp_extract(col_of(c), r"([^/]*)$", 1)
-    return F.when(col_of(c).isNotNull(), F.regexp_replace(name, LOG_SUFFIX_PATTERN, ""))
+    name = F.substring_index(col_of(c), "/", -1)
+    return F.regexp_replace(name, LOG_SUFFIX_PATTERN, "")
 
 
 def utc_day_of_millis(c: Column | str) -> Column:
