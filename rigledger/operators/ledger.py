@@ -75,6 +75,50 @@ def normalize_fills(fills: DataFrame, source: str = DEFAULT_FILL_SOURCE) -> Data
     )
 
 
+NORMALIZED_FILL_COLUMNS = [
+    "Prep Columns ->",
+    "created_date",
+    "Starting here ->",
+    "Activity",
+    "PricePerCoin",
+    "Time",
+    "Date",
+    "Unix",
+    "Order",
+    "Amount",
+    "Coin",
+    "Source",
+    "FormatName",
+]
+
+
+def normalize_fills_export(fills: DataFrame, source: str = DEFAULT_FILL_SOURCE) -> DataFrame:
+    """Exchange fills with the ledger interchange columns appended under their export names.
+
+    All fill columns come first, then two separator columns and the ledger
+    columns ``Activity`` ... ``Source`` and ``FormatName`` (both the source
+    label).  This is the layout of the exported file that hand-kept ledgers
+    are merged with.
+    """
+    n = normalize_fills(fills, source)
+    appended = {
+        "Prep Columns ->": F.lit("----->"),
+        "created_date": F.col("created_date"),
+        "Starting here ->": F.lit("--------------->"),
+        "Activity": F.col("ledger_activity"),
+        "PricePerCoin": F.col("ledger_price_per_coin"),
+        "Time": F.col("ledger_time"),
+        "Date": F.col("ledger_date"),
+        "Unix": F.col("ledger_unix").cast("bigint"),
+        "Order": F.abs(to_number("total")),
+        "Amount": F.col("ledger_amount"),
+        "Coin": F.col("ledger_coin"),
+        "Source": F.lit(source),
+        "FormatName": F.lit(source),
+    }
+    return n.select(*[F.col(c) for c in fills.columns], *[v.alias(k) for k, v in appended.items()])
+
+
 def fills_in_ledger_form(fills: DataFrame, source: str = DEFAULT_FILL_SOURCE) -> DataFrame:
     """Just the nine ledger columns of normalized fills, as text, in ledger order."""
     n = normalize_fills(fills, source)

@@ -128,9 +128,9 @@ def power_outlier_readings(readings: DataFrame, limit: float = 4.0) -> DataFrame
         "ts",
         to_number("pw").alias("watts"),
     ).where(F.col("ts").isNotNull() & F.col("watts").isNotNull())
-    stats = broadcast_if_small(
-        r.groupBy("device_id").agg(F.avg("watts").alias("mean"), F.stddev_pop("watts").alias("std"))
-    )
+    # One row per device.  Adaptive execution broadcasts it once its real
+    # size is known to be small, without a second pass to count it.
+    stats = r.groupBy("device_id").agg(F.avg("watts").alias("mean"), F.stddev_pop("watts").alias("std"))
     z = (F.col("watts") - F.col("mean")) / F.col("std")
     return (
         r.join(stats, "device_id")
