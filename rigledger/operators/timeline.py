@@ -4,13 +4,14 @@ Both need each reading's successor in time.  A window over a whole device
 would put all of a device's readings into one task, and one device may hold
 a large share of all rows.  Instead the successor is found in two levels:
 
-1. inside each (device, UTC day) bucket with a window ordered by ts;
+1. inside each (device, time bucket) with a window ordered by ts (buckets
+   are one hour by default, so a task sorts at most one device-hour);
 2. for the last reading of a bucket, the first reading of the device's next
    non-empty bucket, found with a window over the per-bucket summary (one
-   row per device-day, so small).
+   row per device-hour, bounded by the calendar, not by the data volume).
 
-The day bucket is monotone in ts, so the two levels together give exactly
-the global order of each device's readings.
+The bucket is monotone in ts, so the two levels together give exactly the
+global order of each device's readings.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from rigledger.functions.columns import (
 )
 
 
-def with_next_ts(points: DataFrame) -> DataFrame:
+def with_next_ts(points: DataFrame, bucket_ms: int = MILLIS_PER_HOUR) -> DataFrame:
     """Add ``next_ts``: the next larger ts of the same device (null for the last one).
 
     ``points`` holds distinct (device_id, ts) rows and any payload columns.
     """
-    bucketed = points.withColumn("bucket", F.floor(F.col("ts") / F.lit(MILLIS_PER_DAY)))
+    bucketed = points.withColumn("bucket", F.floor(F.col("ts") / F.lit(bucket_ms)))
     in_bucket = Window.partitionBy("device_id", "bucket").orderBy("ts")
     local = bucketed.withColumn("next_ts", F.lead("ts").over(in_bucket))
     firsts = bucketed.groupBy("device_id", "bucket").agg(F.min("ts").alias("first_ts"))
