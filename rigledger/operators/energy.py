@@ -27,24 +27,34 @@ from rigledger.functions.energy import (
 )
 
 
-def keyed_readings(readings: DataFrame) -> DataFrame:
-    """device_id, day (UTC), ts and truncated watts of every reading."""
+def local_day_of_millis(ts: Column, tz: str) -> Column:
+    """Calendar day of an epoch-millisecond value in zone ``tz``, whatever the session zone."""
+    if tz.upper() in ("UTC", "Z", "+00:00", "ETC/UTC"):
+        return utc_day_of_millis(ts)
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    utc_wall = F.timestamp_add("MILLISECOND", ts, epoch)
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
+
+
+def keyed_readings(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """device_id, day (in zone ``tz``, UTC by default), ts and truncated watts of every reading."""
     return readings.select(
         device_id_from_path("log_file").alias("device_id"),
-        utc_day_of_millis("ts").alias("day"),
+        local_day_of_millis(F.col("ts"), tz).alias("day"),
         F.col("ts"),
         truncated_watts("pw").alias("watts"),
     )
 
 
-def daily_power_stats(readings: DataFrame) -> DataFrame:
-    """Count, sum, max, min and mean of truncated watts per UTC day and device.
+def daily_power_stats(readings: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Count, sum, max, min and mean of truncated watts per day and device.
 
-    reading_count counts every row, null watts included; the other measures
-    skip nulls.  A null ts forms a null day.
+    Days are calendar days in ``tz`` (UTC by default).  reading_count counts
+    every row, null watts included; the other measures skip nulls.  A null ts
+    forms a null day.
     """
     return (
-        keyed_readings(readings)
+        keyed_readings(readings, tz)
         .groupBy("day", "device_id")
         .agg(
             F.count(F.lit(1)).alias("reading_count"),
@@ -68,10 +78,10 @@ def with_daily_cost(stats: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
     )
 
 
-def daily_energy_cost(readings: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
-    """Cost and energy per UTC day and device, extrapolating the day's mean reading to 24 h."""
+def daily_energy_cost(readings: DataFrame, rate: float = DEFAULT_RATE, tz: str = "UTC") -> DataFrame:
+    """Cost and energy per day (in ``tz``) and device, extrapolating the day's mean reading to 24 h."""
     stats = (
-        keyed_readings(readings)
+        keyed_readings(readings, tz)
         .groupBy("day", "device_id")
         .agg(
             F.count(F.lit(1)).alias("reading_count"),
@@ -127,15 +137,6 @@ def device_monthly_energy(
     )
 
 
-def local_day_of_millis(ts: Column, tz: str) -> Column:
-    """Calendar day of an epoch-millisecond value in zone ``tz``, whatever the session zone."""
-    if tz.upper() in ("UTC", "Z", "+00:00", "ETC/UTC"):
-        return utc_day_of_millis(ts)
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    utc_wall = F.timestamp_add("MILLISECOND", ts, epoch)
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
-
-
 def monthly_cost_estimate(
     readings: DataFrame,
     tz: str = "UTC",

@@ -134,16 +134,17 @@ def daily_mining_report(
     prices: DataFrame,
     devices: DataFrame,
     rate: float = DEFAULT_RATE,
+    tz: str = "UTC",
 ) -> DataFrame:
     """Per device and day: power statistics, electricity cost, payouts, price and payout value.
 
-    Energy uses the UTC days of the readings and device ids from the log
-    file names; payouts use their written days and rig ids as written.  Both
-    sides are aggregated to one row per (day, device) before any join (see
-    :func:`combine_daily_sides` for how they meet).
+    Energy uses the readings' calendar days in ``tz`` (UTC by default) and
+    device ids from the log file names; payouts use their written days and
+    rig ids as written.  Both sides are aggregated to one row per (day,
+    device) before any join (see :func:`combine_daily_sides` for how they meet).
     """
     return combine_daily_sides(
-        daily_power_stats(readings), daily_payout_totals(payouts), prices, devices, rate
+        daily_power_stats(readings, tz), daily_payout_totals(payouts), prices, devices, rate
     )
 
 

@@ -247,3 +247,24 @@ def test_text_csv_round_trip_keeps_empty_null_spaces_and_quotes(spark, scratch_d
     files.write_csv(df, path, text_nulls=True)
     back = files.read_csv_text(spark, path, df.columns).collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_report_in_a_local_zone_moves_the_late_reading(example):
+    readings, payouts, prices, devices = example
+    rows = {
+        (str(r["day"]), r["device_id"]): r
+        for r in mining.daily_mining_report(readings, payouts, prices, devices, tz="America/New_York").collect()
+    }
+    assert ("2021-05-02", "A") not in rows or rows[("2021-05-02", "A")]["reading_count"] is None
+    assert rows[("2021-05-01", "A")]["reading_count"] == 4
+
+
+def test_json_lines_file_in_the_tree_still_gives_its_records(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "jl")
+    os.makedirs(root)
+    # A JSON-lines file where an array file is expected, made up for the test.
+    with open(os.path.join(root, "E-log-1.json"), "w") as fh:
+        fh.write('{"ts": 1, "pw": "5"}\n{"ts": 2, "pw": "6"}\n')
+    rows = files.read_power_log_tree(spark, root).collect()
+    assert sorted(r["ts"] for r in rows) == [1, 2]
+    assert all(r["device_id"] == "E" for r in rows)
