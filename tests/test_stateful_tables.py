@@ -122,3 +122,23 @@ def test_incremental_report_equals_full_report_and_survives_restart(spark, scrat
         restarted.apply(b, rows)
     expected = mining.daily_mining_report(everything, payouts, prices, devices)
     assert _rows(restarted.read()) == _rows(expected)
+
+
+def test_ledger_upsert_matches_its_statement(spark, data_root, scratch_dir):
+    from rigledger.operators.sql import sql_text
+    from rigledger.plans import ledger_jobs
+    from tests.compare import assert_same_rows
+
+    tables = os.path.join(data_root, "sf0.01")
+    got = ledger_jobs.ledger_upsert_fills(spark, tables, os.path.join(scratch_dir, "ledger"))
+    assert_same_rows(got, tables, sql_text("ledger_with_fills_by_trade"))
+
+
+def test_month_export_matches_its_statement(spark, data_root, scratch_dir):
+    from rigledger.operators.sql import sql_text
+    from rigledger.plans import reports
+    from tests.compare import assert_same_rows
+
+    tables = os.path.join(data_root, "odd")
+    got = reports.export_report_by_month(spark, tables, os.path.join(scratch_dir, "export"))
+    assert_same_rows(got, tables, sql_text("daily_mining_report_by_month"))
