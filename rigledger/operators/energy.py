@@ -9,7 +9,7 @@ large share of all rows therefore never lands in one task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigledger.functions.columns import (
@@ -233,7 +233,7 @@ def top_cost_devices_monthly(readings: DataFrame, top: int = 5, rate: float = DE
     and partition move.
     """
     w = F.row_number().over(
-        _month_window().orderBy(F.col("month_cost").desc(), F.col("device_id").asc())
+        Window.partitionBy("year", "month").orderBy(F.col("month_cost").desc(), F.col("device_id").asc())
     )
     return (
         device_month_cost(readings, rate)
@@ -243,12 +243,6 @@ def top_cost_devices_monthly(readings: DataFrame, top: int = 5, rate: float = DE
     )
 
 
-def _month_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("year", "month")
-
-
 def latest_reading_per_device(readings: DataFrame) -> DataFrame:
     """The most recent reading of every device.
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rigledger.functions.columns import (
     NUMBER_PATTERN,
+    is_ledger_date,
+    is_number_text,
     iso_instant,
     ledger_day,
     local_text_to_epoch,
@@ -231,8 +233,6 @@ def upsert_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> Da
 
 def ledger_invalid_rows(ledger: DataFrame) -> DataFrame:
     """Ledger entries whose date or amounts cannot be read, with the first reason."""
-    from rigledger.functions.columns import is_ledger_date, is_number_text
-
     def number_ok(c: str) -> F.Column:
         t = F.trim(F.col(c))
         return F.col(c).isNull() | (t == "") | is_number_text(c)
@@ -252,8 +252,6 @@ def ledger_invalid_rows(ledger: DataFrame) -> DataFrame:
 
 def fills_invalid_rows(fills: DataFrame) -> DataFrame:
     """Fills with an unreadable time or number, with the first reason."""
-    from rigledger.functions.columns import is_number_text
-
     reason = (
         F.when(iso_instant("created_at").isNull(), F.lit("bad_time"))
         .when(~is_number_text("size"), F.lit("bad_size"))

@@ -9,10 +9,10 @@ grouping keys, so it reuses the aggregates' hash partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigledger.functions.columns import to_decimal, to_number, written_day
+from rigledger.functions.columns import device_id_from_path, to_decimal, to_number, written_day
 from rigledger.functions.energy import DEFAULT_RATE
 from rigledger.operators.energy import daily_energy_cost, daily_power_stats, with_daily_cost
 from rigledger.operators.joins import broadcast_if_small
@@ -264,8 +264,6 @@ def carry_forward_daily_price(prices: DataFrame) -> DataFrame:
     )
     span = known.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    from pyspark.sql import Window
-
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         calendar.join(known, on="day", how="left")
@@ -279,8 +277,6 @@ def carry_forward_daily_price(prices: DataFrame) -> DataFrame:
 
 def unknown_devices(readings: DataFrame, payouts: DataFrame, devices: DataFrame) -> DataFrame:
     """Device ids seen in power logs or payouts that match no device lookup entry exactly."""
-    from rigledger.functions.columns import device_id_from_path
-
     reading_ids = (
         readings.groupBy(device_id_from_path("log_file").alias("device_id"))
         .agg(F.count(F.lit(1)).alias("reading_rows"))

@@ -7,8 +7,11 @@ spaces kept, so that the operators decide how to parse them.
 
 from __future__ import annotations
 
+import os
 import re
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,8 +96,6 @@ def relative_file_path(file_uri: F.Column, root: str) -> F.Column:
     Works at any depth and keeps spaces and case; the root's own location is
     not part of the result.
     """
-    import os
-
     root_path = _path_part(root if "://" in root or root.startswith("file:") else os.path.abspath(root))
     decoded = F.url_decode(F.regexp_replace(file_uri, r"\+", "%2B"))
     path = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
@@ -148,8 +149,6 @@ def read_power_log_tree(
     then relative to each file's own root.
     """
     if isinstance(root, list):
-        from functools import reduce
-
         parts = [read_power_log_tree(spark, r, glob, delivery_folders) for r in root]
         return reduce(lambda a, b: a.unionByName(b), parts)
     reader = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
@@ -160,8 +159,6 @@ def read_power_log_tree(
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table at ``path``, or None when nothing is stored there yet."""
-    from pyspark.errors import AnalysisException
-
     try:
         return spark.read.parquet(path)
     except AnalysisException:

@@ -59,3 +59,20 @@ def test_mining_report_scans_only_used_columns(spark, sf_small):
     plan = reports.daily_mining_report(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<log_file:string,ts:bigint,pw:string>" in plan
     assert "landed_at" not in plan and "line_no" not in plan
+
+
+def test_report_counts_add_up_to_the_inputs_with_unique_prices_and_names(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from rigledger.operators import mining
+    from rigledger.sources.tables import read_table
+
+    readings = read_table(spark, sf_small, "power_readings")
+    payouts = read_table(spark, sf_small, "payouts")
+    prices = read_table(spark, sf_small, "price_snapshots").dropDuplicates(["snapped_at"])
+    prices = prices.withColumn("d", F.substring("snapped_at", 1, 10)).dropDuplicates(["d"]).drop("d")
+    devices = read_table(spark, sf_small, "devices").dropDuplicates(["id"])
+    report = mining.daily_mining_report(readings, payouts, prices, devices)
+    sums = report.agg(F.sum("reading_count"), F.sum("payout_count")).first()
+    assert sums[0] == readings.count()
+    assert sums[1] == payouts.count()
