@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rigledger.functions.columns import device_id_from_path, utc_day_of_millis, written_day
 from rigledger.operators import mining
 from rigledger.sources.files import read_table_or_none
-from rigledger.sources.snapshots import SnapshotTable
+from rigledger.sources.snapshots import SnapshotTable, month_of
 
 PARTITION_COLUMNS = ["year", "month"]
 
@@ -80,7 +80,8 @@ class IncrementalDailyReport:
     State under ``state_root``:
 
     * ``readings/batch=<k>`` -- the raw readings of each applied batch;
-    * ``report`` -- the report as committed snapshots, one per batch.
+    * ``report`` -- the report as committed snapshots partitioned by month, one
+      per batch; a batch rewrites only the months its device-days fall in.
 
     Batch 0 computes the whole report.  Batch k > 0 stores its readings,
     finds the (day, device_id) keys they touch, recomputes the report rows of
@@ -103,7 +104,7 @@ class IncrementalDailyReport:
         self.payouts = payouts
         self.prices = prices
         self.devices = devices
-        self.report = SnapshotTable(spark, f"{self.root}/report")
+        self.report = SnapshotTable(spark, f"{self.root}/report", month_of("day"))
 
     def applied_batches(self) -> int:
         v = self.report.latest_version()

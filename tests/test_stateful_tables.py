@@ -142,3 +142,36 @@ def test_month_export_matches_its_statement(spark, data_root, scratch_dir):
     tables = os.path.join(data_root, "odd")
     got = reports.export_report_by_month(spark, tables, os.path.join(scratch_dir, "export"))
     assert_same_rows(got, tables, sql_text("daily_mining_report_by_month"))
+
+
+def test_partitioned_snapshot_rewrites_only_touched_months(spark, scratch_dir):
+    import datetime as dt
+
+    from rigledger.sources.snapshots import month_of
+
+    root = os.path.join(scratch_dir, "parted")
+    table = SnapshotTable(spark, root, month_of("day"))
+    schema = "day date, k string, v int"
+    base = spark.createDataFrame(
+        [(dt.date(2021, 1, 1), "a", 1), (dt.date(2021, 2, 1), "b", 2), (None, "n", 3)], schema
+    )
+    table.commit(base, 0)
+    table.upsert(spark.createDataFrame([(dt.date(2021, 2, 1), "b", 20), (dt.date(2021, 3, 5), "c", 30)], schema), ["day", "k"], 1)
+    written = {f for f in os.listdir(os.path.join(root, "v=1")) if f.startswith("_part=")}
+    assert written == {"_part=2021-02", "_part=2021-03"}
+    assert _rows(table.read()) == _rows(
+        spark.createDataFrame(
+            [(dt.date(2021, 1, 1), "a", 1), (dt.date(2021, 2, 1), "b", 20), (dt.date(2021, 3, 5), "c", 30), (None, "n", 3)],
+            schema,
+        )
+    )
+    # Deleting the only row of a month leaves that month empty.
+    table.replace_keys(
+        spark.createDataFrame([(dt.date(2021, 3, 5), "c")], "day date, k string"),
+        spark.createDataFrame([], schema),
+        ["day", "k"],
+        2,
+    )
+    assert sorted(r["k"] for r in table.read().collect()) == ["a", "b", "n"]
+    table.upsert(spark.createDataFrame([(None, "n", 4)], schema), ["day", "k"], 3)
+    assert table.read().where(F.col("day").isNull()).first()["v"] == 4
