@@ -74,6 +74,11 @@ def export_report_by_month(report: DataFrame, root: str) -> DataFrame:
 REPORT_KEYS = ["day", "device_id"]
 
 
+def _month_text(day: F.Column) -> F.Column:
+    """'yyyy-MM' of a date (null stays null)."""
+    return F.date_format(day, "yyyy-MM")
+
+
 class IncrementalDailyReport:
     """The daily mining report kept current batch by batch, restartable at any point.
 
@@ -110,29 +115,48 @@ class IncrementalDailyReport:
         v = self.report.latest_version()
         return 0 if v is None else v + 1
 
-    def _store_readings(self, batch: int, readings: DataFrame) -> DataFrame:
-        path = f"{self.root}/readings"
+    def _store_readings(self, batch: int, readings: DataFrame) -> None:
+        """Store a batch's raw readings, partitioned by reading month and batch number.
+
+        Rewriting the same batch replaces exactly its own partitions, so a
+        re-run after a stop adds nothing twice.
+        """
         (
             readings.select("log_file", "line_no", "ts", "pw", "landed_at")
-            .withColumn("batch", F.lit(batch))
+            .withColumns({"reading_month": _month_text(utc_day_of_millis("ts")), "batch": F.lit(batch)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(path)
+            .partitionBy("reading_month", "batch")
+            .parquet(f"{self.root}/readings")
         )
-        return self.spark.read.parquet(path).where(F.col("batch") <= batch).drop("batch")
+
+    def _landed(self, batch: int, months: list[str | None] | None = None) -> DataFrame:
+        """Readings of batches up to ``batch``, only from ``months`` when given (partition pruning)."""
+        stored = self.spark.read.parquet(f"{self.root}/readings").where(F.col("batch") <= batch)
+        if months is not None:
+            named = [m for m in months if m is not None]
+            cond = F.col("reading_month").isin(named) if named else F.lit(False)
+            if None in months:
+                cond = cond | F.col("reading_month").isNull()
+            stored = stored.where(cond)
+        return stored.drop("reading_month", "batch")
 
     def apply(self, batch: int, readings: DataFrame) -> None:
         """Apply batch number ``batch`` (0, 1, 2, ... in order) of newly landed readings."""
         if batch < self.applied_batches():
             return
-        landed = self._store_readings(batch, readings)
+        self._store_readings(batch, readings)
         if batch == 0:
+            landed = self._landed(batch)
             self.report.commit(mining.daily_mining_report(landed, self.payouts, self.prices, self.devices), 0)
             return
         keys = readings.select(
             utc_day_of_millis("ts").alias("day"), device_id_from_path("log_file").alias("device_id")
         ).distinct()
+        # The months a batch touches are few (bounded by the calendar), so they
+        # are listed on the driver and prune the stored readings to those months.
+        months = [r[0] for r in keys.select(_month_text(F.col("day"))).distinct().collect()]
+        landed = self._landed(batch, months)
         keyed_readings = landed.withColumns(
             {"day": utc_day_of_millis("ts"), "device_id": device_id_from_path("log_file")}
         )
