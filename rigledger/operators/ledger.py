@@ -35,6 +35,8 @@ LEDGER_COLUMNS = [
     "source",
 ]
 
+# Source label written on ledger entries made from exchange fills (the exchange
+# export these fills come from).
 DEFAULT_FILL_SOURCE = "Coinbase Pro"
 
 
@@ -103,6 +105,8 @@ def normalize_fills_export(fills: DataFrame, source: str = DEFAULT_FILL_SOURCE)
     are merged with.
     """
     n = normalize_fills(fills, source)
+    # The export layout: two separator columns with fixed arrow texts, then the
+    # ledger columns under their export names.
     appended = {
         "Prep Columns ->": F.lit("----->"),
         "created_date": F.col("created_date"),

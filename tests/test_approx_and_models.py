@@ -87,7 +87,7 @@ def test_sampled_estimate_close_to_exact_on_a_big_month(spark, data_root):
         .agg(F.avg(F.trim("pw").try_cast("double").try_cast("int")).alias("avg_watts"))
         .collect()
     }
-    # Pool all months into one estimate so that the sample is large enough to judge.
+    # Pool all months into one estimate so that the sample is large enough to compare.
     out = approx.sampled_monthly_cost_estimate(readings, fraction=0.05).collect()
     est = sum(r["avg_watts"] * r["sample_rows"] for r in out if r["avg_watts"]) / sum(
         r["sample_rows"] for r in out if r["avg_watts"]
