@@ -312,3 +312,26 @@ def mining_report_coverage(report: DataFrame) -> DataFrame:
     )
     stack = ", ".join(f"'{c}', {c}" for c in COVERAGE_CATEGORIES)
     return counts.selectExpr(f"stack({len(COVERAGE_CATEGORIES)}, {stack}) as (category, rows)")
+
+
+def pool_monthly_payouts(payouts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Payouts per pool label and calendar month: rows, rigs paid, coins and their value.
+
+    Days are the written payout days (rows without one are left out); the
+    value prices each row at the mean snapshot price of its day, and rows of
+    unpriced days add no value.  Labels are taken as written.
+    """
+    day = written_day("date")
+    rows = payouts.select(
+        F.col("label"),
+        day.alias("day"),
+        F.col("rig_id"),
+        payout_amount().alias("amount"),
+    ).where(F.col("day").isNotNull())
+    priced = rows.join(broadcast_if_small(mean_daily_price(prices)), "day", "left")
+    return priced.groupBy("label", F.year("day").alias("year"), F.month("day").alias("month")).agg(
+        F.count(F.lit(1)).alias("payouts"),
+        F.count_distinct("rig_id").alias("rigs"),
+        F.sum("amount").cast("double").alias("coins"),
+        F.sum(F.col("amount").cast("double") * F.col("price")).alias("coin_value"),
+    )

@@ -103,3 +103,15 @@ def time_weighted_daily_energy(readings: DataFrame, max_hold_ms: int = MILLIS_PE
         (F.sum(F.col("p.ms")) / per_hour).alias("covered_hours"),
         (F.sum(F.col("watts") * F.col("p.ms")) / per_hour).alias("energy_wh"),
     )
+
+
+def device_daily_uptime(readings: DataFrame, max_hold_ms: int = MILLIS_PER_HOUR) -> DataFrame:
+    """Share of each UTC day a device was reporting: covered hours (each reading held until the
+    next one, at most ``max_hold_ms``) over 24."""
+    covered = time_weighted_daily_energy(readings, max_hold_ms)
+    return covered.select(
+        "device_id",
+        "day",
+        "covered_hours",
+        (F.col("covered_hours") / F.lit(24.0)).alias("uptime_share"),
+    )

@@ -66,3 +66,7 @@ def daily_payout_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "payouts"),
         read_table(spark, tables_dir, "price_snapshots"),
     )
+
+
+def device_daily_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.device_daily_uptime(_readings(spark, tables_dir))

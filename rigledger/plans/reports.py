@@ -118,3 +118,7 @@ def export_report_by_month(spark: SparkSession, tables_dir: str, root: str | Non
     """Write the daily mining report partitioned by year and month; return the folder read back."""
     target = root or work_dir(spark, f"exports/daily_mining_report/{uuid.uuid4().hex[:12]}")
     return export_by_month(daily_mining_report(spark, tables_dir), target)
+
+
+def pool_monthly_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mining.pool_monthly_payouts(_t(spark, tables_dir, "payouts"), _t(spark, tables_dir, "price_snapshots"))
