@@ -8,9 +8,11 @@ from pyspark.sql import SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder, registering it with the context if needed.
 
-    Uses the context's folder when set, else ``spark.checkpoint.dir``, else a
-    ``_checkpoints`` folder under the SQL warehouse (both are shared storage
-    on a cluster).  Checkpoints there survive the loss of executors.
+    Uses the context's folder when set, else ``spark.checkpoint.dir``.  Only
+    a local-mode session without either falls back to a ``_checkpoints``
+    folder under its SQL warehouse; on a cluster the folder must be shared
+    storage, so there an unset ``spark.checkpoint.dir`` is an error.
+    Checkpoints there survive the loss of executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -18,6 +20,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

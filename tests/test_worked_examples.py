@@ -268,3 +268,34 @@ def test_json_lines_file_in_the_tree_still_gives_its_records(spark, scratch_dir)
     rows = files.read_power_log_tree(spark, root).collect()
     assert sorted(r["ts"] for r in rows) == [1, 2]
     assert all(r["device_id"] == "E" for r in rows)
+
+
+def test_null_keys_never_match_across_sides(spark):
+    readings = _readings(spark, [("A/A-log-1.json", 0, None, "10"), ("A/A-log-1.json", 1, 1619870400000, "20")])
+    payouts = spark.createDataFrame(
+        [("t1", "true", "pending", "Mined", "", "x", "1", "QRV", "A"), ("t2", "true", "2021-05-01T01:00:00", "Mined", "", "x", "2", "QRV", None)],
+        PAYOUTS_SCHEMA,
+    )
+    prices = spark.createDataFrame([], "snapped_at string, price string")
+    devices = spark.createDataFrame([("A", "Rig A")], "id string, name string")
+    rows = mining.daily_mining_report(readings, payouts, prices, devices).collect()
+    null_day = [r for r in rows if r["day"] is None]
+    assert len(null_day) == 2
+    assert {(r["reading_count"], r["payout_count"]) for r in null_day} == {(1, None), (None, 1)}
+    null_id = [r for r in rows if r["device_id"] is None]
+    assert len(null_id) == 1 and null_id[0]["reading_count"] is None
+
+
+def test_empty_inputs_give_empty_reports(spark):
+    readings = spark.createDataFrame([], READINGS_SCHEMA)
+    payouts = spark.createDataFrame([], PAYOUTS_SCHEMA)
+    prices = spark.createDataFrame([], "snapped_at string, price string")
+    devices = spark.createDataFrame([], "id string, name string")
+    assert mining.daily_mining_report(readings, payouts, prices, devices).count() == 0
+    assert energy.monthly_cost_estimate(readings).count() == 0
+
+
+def test_one_month_in_two_years_stays_two_rows(spark):
+    readings = _readings(spark, [("A/A-log-1.json", 0, 1620000000000, "10"), ("A/A-log-1.json", 1, 1651536000000, "30")])
+    rows = sorted((r["year"], r["month"], r["avg_watts"]) for r in energy.monthly_cost_estimate(readings).collect())
+    assert rows == [(2021, 5, 10.0), (2022, 5, 30.0)]
