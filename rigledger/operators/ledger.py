@@ -60,9 +60,10 @@ def normalize_fills(fills: DataFrame, source: str = DEFAULT_FILL_SOURCE) -> Data
 
     The time of day and the sign of ``total`` are dropped: a fill becomes a
     ledger entry dated at UTC midnight of its written day, with the unsigned
-    order value.  All input columns pass through.
+    order value.  A ``created_at`` that is not a real ISO time gives no day.
+    All input columns pass through.
     """
-    day = written_day("created_at")
+    day = F.when(iso_instant("created_at").isNotNull(), written_day("created_at"))
     return fills.withColumns(
         {
             "created_date": day,

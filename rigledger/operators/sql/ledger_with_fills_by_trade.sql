@@ -11,7 +11,8 @@ SELECT side, price,
        THEN regexp_replace(trim(total), '^[+-]', '') END,
   size, size_unit, 'Coinbase Pro', trade_id, product
 FROM (
-  SELECT *, CASE WHEN regexp_matches(created_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)')
-                 THEN TRY_CAST(substr(created_at, 1, 10) AS DATE) END AS d
+  SELECT *, CASE WHEN regexp_matches(created_at, '^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2}(?:[.][0-9]+)?)Z?$')
+                  AND TRY_CAST(replace(replace(created_at, 'T', ' '), 'Z', '') AS TIMESTAMP) IS NOT NULL
+                 THEN CAST(substr(created_at, 1, 10) AS DATE) END AS d
   FROM fills QUALIFY row_number() OVER (PARTITION BY trade_id, product) = 1
 )
