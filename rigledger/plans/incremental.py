@@ -124,6 +124,7 @@ class IncrementalDailyReport:
         (
             readings.select("log_file", "line_no", "ts", "pw", "landed_at")
             .withColumns({"reading_month": _month_text(utc_day_of_millis("ts")), "batch": F.lit(batch)})
+            .hint("rebalance", "reading_month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("reading_month", "batch")
