@@ -37,12 +37,11 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def changed_partitions(new_rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """(year, month) partitions of ``new_rows`` whose content differs from what is stored."""
-    fresh = partition_fingerprints(new_rows)
-    if stored is None:
+def changed_partitions(fresh: DataFrame, old: DataFrame | None) -> DataFrame:
+    """(year, month) partitions whose fresh fingerprint differs from the stored one."""
+    if old is None:
         return fresh.select(*PARTITION_COLUMNS)
-    old = partition_fingerprints(stored).select(
+    old = old.select(
         *[F.col(c).alias(f"o_{c}") for c in PARTITION_COLUMNS], F.col("n").alias("o_n"), F.col("h").alias("o_h")
     )
     cond = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(old[f"o_{c}"]) for c in PARTITION_COLUMNS])
@@ -50,24 +49,37 @@ def changed_partitions(new_rows: DataFrame, stored: DataFrame | None) -> DataFra
     return fresh.join(old, same, "left_anti").select(*PARTITION_COLUMNS)
 
 
+FINGERPRINT_SCHEMA = "year int, month int, n long, h decimal(38,0)"
+
+
 def export_report_by_month(report: DataFrame, root: str) -> DataFrame:
     """Write ``report`` under ``root`` partitioned by year and month of ``day``, touching only changed months.
 
-    Partitions whose rows are unchanged keep their files.  Rows with a null
-    day go to the partition with null year and month.  Returns the folder
-    read back.
+    Each partition's fingerprint (row count and a sum of row hashes, which
+    does not depend on row order) is kept in ``root/_fingerprints`` after
+    every write, so the next export compares against it without rereading
+    the stored rows.  Partitions whose rows are unchanged keep their files.
+    Rows with a null day go to the partition with null year and month.
+    Returns the folder read back.
     """
     spark = report.sparkSession
     rows = with_month_partition(report)
-    stored = read_table_or_none(spark, root)
-    changed = changed_partitions(rows, stored)
-    to_write = rows.join(changed, _null_safe_on(rows, changed, PARTITION_COLUMNS), "left_semi")
+    # One row per month, so the fingerprints are held on the driver once and
+    # reused for the comparison and for the sidecar written afterwards.
+    fresh = spark.createDataFrame(partition_fingerprints(rows).collect(), FINGERPRINT_SCHEMA)
+    old = read_table_or_none(spark, f"{root}/_fingerprints")
+    if old is None:
+        stored = read_table_or_none(spark, root)
+        old = None if stored is None else partition_fingerprints(stored)
+    changed = changed_partitions(fresh, old)
+    to_write = rows.join(F.broadcast(changed), _null_safe_on(rows, changed, PARTITION_COLUMNS), "left_semi")
     (
         to_write.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )
+    fresh.write.mode("overwrite").parquet(f"{root}/_fingerprints")
     return spark.read.parquet(root)
 
 
