@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from rigledger.functions.columns import device_id_from_path, truncated_watts, utc_day_of_millis
 from rigledger.functions.energy import DEFAULT_DAYS_PER_MONTH, DEFAULT_RATE
 
-# Percentile digest accuracy: relative rank error is 1 / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Percentile digest accuracy: the rank error is at most 1 / accuracy of the
+# group size (0.1%), ten times inside the 1% a daily quantile report needs,
+# while each group's digest stays small enough for millions of device-days.
+PERCENTILE_ACCURACY = 1_000
 
 # HyperLogLog sketch size, log2 of the bucket count: about 0.8% relative error.
 HLL_LG_K = 14
