@@ -7,7 +7,7 @@ grow with the size of any one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigledger.functions.columns import device_id_from_path, truncated_watts, utc_day_of_millis
@@ -40,23 +40,21 @@ def approx_daily_watts_quantiles(readings: DataFrame, accuracy: int = PERCENTILE
 def approx_active_devices_daily(readings: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct devices per UTC day and per its month, from mergeable HLL sketches.
 
-    Daily sketches are built once and unioned into monthly sketches, so the
-    month figure needs no second pass over the readings.
+    Daily sketches are built once; each month's sketch is the union of its
+    days' sketches, taken with a window over the (at most 31) day rows of the
+    month, so there is a single pass over the readings and no self-join.
     """
     daily = (
         readings.where(F.col("ts").isNotNull())
         .select(utc_day_of_millis("ts").alias("day"), device_id_from_path("log_file").alias("device_id"))
         .groupBy("day")
         .agg(F.hll_sketch_agg("device_id", lg_k).alias("sketch"))
-        .withColumn("month_start", F.trunc("day", "month"))
     )
-    monthly = daily.groupBy("month_start").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("approx_devices_month")
-    )
-    return daily.join(monthly, "month_start").select(
+    month = Window.partitionBy(F.trunc("day", "month"))
+    return daily.select(
         "day",
         F.hll_sketch_estimate("sketch").alias("approx_devices"),
-        "approx_devices_month",
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True).over(month)).alias("approx_devices_month"),
     )
 
 
