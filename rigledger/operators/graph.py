@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 
 from rigledger.sources.storage import checkpoint_dir
 
-# Components of a rig-address graph need as many rounds as their diameter;
-# the bound only stops a run on a malformed graph.
-MAX_ROUNDS = 200
-
-
-def connected_rig_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_rig_labels(edges: DataFrame) -> DataFrame:
     """Smallest rig id of each rig's connected component, by min-label propagation.
 
     ``edges`` holds distinct (rig_id, address) pairs.  Each round spreads the
     smallest label from rigs to their addresses and back, as two grouped
-    aggregates (combined map-side, so a busy address is never one hot task).
-    Labels only decrease; the loop stops when a round changes nothing.  Each
-    round's labels are checkpointed to the session's shared checkpoint folder,
-    which keeps the plan short and lets a lost executor be recovered.
+    aggregates (combined map-side, so a busy address is never one hot task;
+    adaptive execution splits the joins of a rig or address with very many
+    edges).  Labels only decrease and are rig ids, so the loop ends, after as
+    many rounds as the widest component's diameter, when a round changes
+    nothing.  The edges and each round's labels are checkpointed to the
+    session's shared checkpoint folder, which keeps the plan short, avoids
+    rereading the payouts each round and lets a lost executor be recovered.
     """
     checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     labels = edges.select("rig_id").distinct().withColumn("label", F.col("rig_id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         by_address = edges.join(labels, "rig_id").groupBy("address").agg(F.min("label").alias("label"))
         spread = edges.join(by_address, "address").groupBy("rig_id").agg(F.min("label").alias("spread"))
         updated = (
