@@ -17,3 +17,12 @@ def test_run_writes_parquet(spark, sf_tiny, scratch_dir):
     assert main(["run", "daily_power_stats", "--tables", sf_tiny, "--out", out]) == 0
     written = spark.read.parquet(out)
     assert written.columns[:2] == ["day", "device_id"] and written.count() > 0
+
+
+def test_run_writes_headed_csv(spark, sf_tiny, scratch_dir):
+    out = os.path.join(scratch_dir, "csv")
+    assert main(["run", "device_id_from_path", "--tables", sf_tiny, "--out", out, "--format", "csv"]) == 0
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert parts
+    with open(os.path.join(out, parts[0])) as fh:
+        assert fh.readline().strip() == "log_file,device_id"
