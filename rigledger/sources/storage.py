@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -32,3 +34,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A named folder for intermediate tables beside the session's checkpoints."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new Parquet folder beside the checkpoints, and read back.
+
+    Cuts the lineage: later steps start from files that every executor can
+    read, so a lost executor costs no recomputation of what came before.
+    """
+    path = f"{work_dir(df.sparkSession, 'tables')}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
