@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigledger.llm import packing, token_store
+from rigledger.llm import lines, packing, simhash, token_store
 from rigledger.sources.storage import work_dir
 from rigledger.sources.tables import read_table
 
@@ -27,3 +27,15 @@ def token_id_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     token_store.write_token_store(docs, root)
     found = token_store.read_token_store(spark, root, docs)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per document, how many of them other documents repeat, and a digest of the text that stays."""
+    kept = lines.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return kept.select("row.doc_id", "kept.n_lines", "kept.n_dropped", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's 64-bit fingerprint in hexadecimal and its group of near copies."""
+    groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
