@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from rigledger.llm.tokens import END_ID, default_vocabulary, text_encoder
+from rigledger.llm.tokens import default_vocabulary, document_encoder
 
 LONGEST = 1024
 SHORTEST = 16
@@ -108,11 +108,11 @@ def pack_documents(
     key = dict(docs.dtypes)["doc_id"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(path), END_ID.to_bytes(4, "little")
+        encoder = document_encoder(path)
         sequence_id = step = TaskContext.get().partitionId() << 40
         for batch in batches:
             keys = batch.column("doc_id")
-            ids = [encoder.encode(text) + end for text in batch.column("text").to_pylist()]
+            ids = [x.tobytes() for x in encoder.documents(batch.column("text").to_pylist())]
             sequences = fill_sequences((len(x) // 4 for x in ids), longest)
             sequences.sort(key=lambda s: -sum(n for _, _, n in s))
             rows, context, used = [], 0, 0

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigledger.llm import lines, packing, simhash, token_store
+from rigledger.llm import lines, packing, repeats, simhash, token_store
 from rigledger.sources.storage import work_dir
 from rigledger.sources.tables import read_table
 
@@ -39,3 +39,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's 64-bit fingerprint in hexadecimal and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document that lie in strings found elsewhere too, and a digest of those that stay."""
+    cleaned = repeats.remove_repeated_strings(read_table(spark, tables_dir, "documents"))
+    return cleaned.select(
+        "row.doc_id", "found.n_bytes", "found.n_removed", "found.n_spans", F.sha2("found.kept", 256).alias("kept_sha256")
+    )

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigledger.llm.tokens import END_ID, default_vocabulary, text_encoder
+from rigledger.llm.tokens import default_vocabulary, document_encoder
 
 KEYS_PER_INDEX = 1 << 16
 BLOCK = 8 << 20
@@ -117,17 +117,17 @@ def write_token_store(docs: DataFrame, root: str, vocabulary: str | None = None)
     spark, path = docs.sparkSession, vocabulary or default_vocabulary()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(path), END_ID.to_bytes(4, "little")
-        width = "<u2" if encoder.size <= 1 << 16 else "<u4"
+        encoder = document_encoder(path)
+        width = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         files, folder = _open(root)
-        part, out, last, at = TaskContext.get().partitionId(), None, None, 0
+        part, out, at = TaskContext.get().partitionId(), None, 0
         name = f"ids-{part:05d}-{uuid.uuid4().hex}.bin"
         for batch in batches:
             keys, starts, counts = [], [], []
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = np.frombuffer(encoder.encode(text) + end, "<u4").astype(width)
+            documents = encoder.documents(batch.column("text").to_pylist())
+            for key, ids in zip(batch.column("key").to_pylist(), documents, strict=True):
                 out = out or files.open_output_stream(f"{folder}/{name}")
-                out.write(ids.tobytes())
+                out.write(ids.astype(width).tobytes())
                 keys.append(key)
                 starts.append(at)
                 counts.append(len(ids))
