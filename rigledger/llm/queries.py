@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigledger.llm import lines, packing, repeats, simhash, token_store
+from rigledger.llm import decontamination, licenses, lines, packing, quality, repeats, simhash, spots, token_store, urls
+from rigledger.llm.columns import join_same_text, text_copy
 from rigledger.sources.storage import work_dir
 from rigledger.sources.tables import read_table
 
@@ -47,3 +48,52 @@ def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select(
         "row.doc_id", "found.n_bytes", "found.n_removed", "found.n_spans", F.sha2("found.kept", 256).alias("kept_sha256")
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document names a license, and the labels of all notices in it."""
+    found = licenses.license_labels(read_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_base",
+        "first_word",
+        "last_word",
+        F.array_join("base", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and a digest of those items."""
+    docs = read_table(spark, tables_dir, "documents")
+    hits = decontamination.benchmark_hits(docs, read_table(spark, tables_dir, "benchmark"))
+    rows = join_same_text(docs.select("doc_id", text_copy(F.col("text")).alias("copy")), hits)
+    return rows.select(
+        "doc_id",
+        F.col("n_words").cast("long"),
+        F.col("n_hit").cast("long"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, from a model that never sees a third of the labels."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.fit_quality_model(docs, labels.where(~held_out))
+    scored = quality.score_quality(docs, model).select("row.doc_id", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return urls.judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def edited_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and how they respond to an edit of a quarter of the text."""
+    return spots.edited_fingerprints(read_table(spark, tables_dir, "documents"))

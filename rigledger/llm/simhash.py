@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rigledger.llm.columns import join_same_text, text_copy
 from rigledger.operators.components import connected_components
 from rigledger.sources.storage import stored
 
@@ -39,7 +40,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def document_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint): the 64 bits as a signed number."""
+    """(doc_id, copy, fingerprint): a checksum of the text, and the 64 bits as a signed number."""
     kind = dict(docs.dtypes)["doc_id"]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,10 +48,12 @@ def document_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
             texts = batch.column("text").cast(pa.large_binary()).to_pylist()
             marks = np.array([fingerprint(t or b"", shingle_words) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"]
+                [batch.column("doc_id"), batch.column("copy"), pa.array(marks.view(np.int64))],
+                ["doc_id", "copy", "fingerprint"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(mark, f"doc_id {kind}, fingerprint long")
+    texts = docs.select("doc_id", text_copy(F.col("text")).alias("copy"), "text")
+    return texts.mapInArrow(mark, f"doc_id {kind}, copy long, fingerprint long")
 
 
 def _variants(bits: Column, width: int, first: int) -> Column:
@@ -170,11 +173,11 @@ def close_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS, largest: int
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, largest: int = LARGEST_RUN
 ) -> DataFrame:
-    """(doc_id, fingerprint, component_id): every row's group of documents linked by close fingerprints.
+    """(doc_id, copy, fingerprint, component, component_id): every row's group of documents linked by close fingerprints.
 
     Words are what stands between blanks (space and the control characters 9 to
     13), with A-Z in lower case; a text with fewer words than a shingle is one
-    shingle.  A null, empty or blank text has fingerprint 0 and links like any other.
+    shingle.  ``copy`` is a checksum of the text and ``component`` names the group.  A null, empty or blank text has fingerprint 0 and links like any other.
     ``component_id`` is the smallest ``doc_id`` that links reach, null only
     if the group has no other ``doc_id`` than null.  Repeated rows stay; other
     columns are ignored; an empty table gives an empty result.
@@ -188,5 +191,17 @@ def near_duplicate_groups(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = stored(grouped.groupBy("component").agg(F.min("first").alias("component_id")))
-    named = stored(grouped.join(smallest, "component").select("fingerprint", "component_id"))
-    return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = stored(grouped.join(smallest, "component").select("fingerprint", "component", "component_id"))
+    return marks.join(named, "fingerprint").select("doc_id", "copy", "fingerprint", "component", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the row with the smallest ``doc_id`` stays.
+
+    Rows that share that id are ordered by a checksum of their text; equal rows count once.
+    """
+    first = F.min(F.struct("doc_id", "copy")).alias("first")
+    kept = near_duplicate_groups(docs, shingle_words, max_bits).groupBy("component").agg(first)
+    kept = stored(kept.select("first.*", F.lit(True).alias("kept")))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_copy(F.col("text")).alias("copy"))
+    return join_same_text(rows, kept).where("kept").dropDuplicates(["doc_id", "copy"]).select("row.*")
