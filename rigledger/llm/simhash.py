@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigledger.llm.columns import join_same_text, text_copy
+from rigledger.llm.columns import text_copy
 from rigledger.operators.components import connected_components
 from rigledger.sources.storage import stored
 
@@ -202,6 +202,8 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_b
     """
     first = F.min(F.struct("doc_id", "copy")).alias("first")
     kept = near_duplicate_groups(docs, shingle_words, max_bits).groupBy("component").agg(first)
-    kept = stored(kept.select("first.*", F.lit(True).alias("kept")))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_copy(F.col("text")).alias("copy"))
-    return join_same_text(rows, kept).where("kept").dropDuplicates(["doc_id", "copy"]).select("row.*")
+    key = [F.coalesce(F.col("doc_id").cast("string"), F.lit("\0null")).alias("key"), "copy"]
+    kept = stored(kept.select("first.*").select(*key))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_copy(F.col("text")).alias("copy")).select("row", *key)
+    # The kept ids grow with the documents, so both sides are dealt by key; equal rows then meet without another shuffle.
+    return rows.join(kept.hint("shuffle_hash"), ["key", "copy"]).dropDuplicates(["key", "copy"]).select("row.*")
