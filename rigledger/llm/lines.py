@@ -138,6 +138,7 @@ def drop_repeated_lines(
         .agg(F.collect_list("line").alias("dropped"))
     )
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.join(stored(dropped), F.col("row.doc_id").eqNullSafe(F.col("dropped_from")), "left").select(
+    # What is dropped grows with the documents, so it is never broadcast.
+    return rows.join(stored(dropped).hint("shuffle_hash"), F.col("row.doc_id").eqNullSafe(F.col("dropped_from")), "left").select(
         "row", _kept_lines(min_chars)("row.text", "dropped").alias("kept")
     )
