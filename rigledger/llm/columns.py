@@ -23,8 +23,8 @@ def words(lowered: Column) -> Column:
 
 
 def text_copy(text: Column) -> Column:
-    """A checksum that tells texts apart that share a document id."""
-    return F.crc32(text.cast("binary"))
+    """A checksum that tells texts apart that share a document id; -1 for null."""
+    return F.coalesce(F.crc32(text.cast("binary")), F.lit(-1))
 
 
 def join_same_text(rows: DataFrame, results: DataFrame) -> DataFrame:
