@@ -1,49 +1 @@
-"""Column helpers: text parsing, time buckets and energy arithmetic."""
-
-from rigledger.functions.columns import (
-    device_id_from_path,
-    iso_instant,
-    is_ledger_date,
-    is_number_text,
-    ledger_day,
-    local_text_to_epoch,
-    millis_to_timestamp,
-    to_decimal,
-    to_number,
-    truncated_watts,
-    utc_day_of_millis,
-    utc_hour_of_millis,
-    utc_hour_start_of_millis,
-    utc_midnight_epoch,
-    written_day,
-)
-from rigledger.functions.energy import (
-    DEFAULT_DAYS_PER_MONTH,
-    DEFAULT_RATE,
-    daily_cost_from_mean,
-    daily_wh_from_mean,
-    projection_columns,
-)
-
-__all__ = [
-    "DEFAULT_DAYS_PER_MONTH",
-    "DEFAULT_RATE",
-    "daily_cost_from_mean",
-    "daily_wh_from_mean",
-    "device_id_from_path",
-    "iso_instant",
-    "is_ledger_date",
-    "is_number_text",
-    "ledger_day",
-    "local_text_to_epoch",
-    "millis_to_timestamp",
-    "projection_columns",
-    "to_decimal",
-    "to_number",
-    "truncated_watts",
-    "utc_day_of_millis",
-    "utc_hour_of_millis",
-    "utc_hour_start_of_millis",
-    "utc_midnight_epoch",
-    "written_day",
-]
+"""Column helpers: text to numbers and days, time buckets, cost formulas."""

@@ -22,12 +22,12 @@ WRITTEN_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)"
 # 'H:m:s' with one- or two-digit fields and an optional fraction.
 LOCAL_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}(?:[.][0-9]+)?))?$"
+    r"(?:[ T]([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9](?:[.][0-9]+)?))?$"
 )
 
 # The stricter ledger date: 'yyyy-MM-dd' or 'yyyy-MM-dd H:m:s' with a space.
 LEDGER_DATE_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9]))?$"
 )
 
 # Log file names end with '-log-<n>.json'; what comes before is the device id.
@@ -36,6 +36,9 @@ LOG_SUFFIX_PATTERN = r"-log-[0-9]+[.]json$"
 MILLIS_PER_DAY = 86_400_000
 MILLIS_PER_HOUR = 3_600_000
 
+# Epoch milliseconds of the years 1 to 9999; other values are no reading times.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -53,6 +56,20 @@ def to_decimal(c: Column | str, dtype: str = "decimal(38,12)") -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(dtype))
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of all texts that are numbers, whatever their size; null if there is none.
+
+    Amounts are added as decimals in two ranges of size, so the result does not depend on row order.
+    Only amounts from 1e28 on are added as doubles.
+    """
+    t, x = F.trim(col_of(c)), to_number(c)
+    small = F.sum(F.when(F.abs(x) < 1e10, t.try_cast("decimal(38,18)")))
+    large = F.sum(F.when((F.abs(x) >= 1e10) & (F.abs(x) < 1e28), t.try_cast("decimal(38,4)")))
+    huge = F.sum(F.when(F.abs(x) >= 1e28, x))
+    total = sum((F.coalesce(part.cast("double"), F.lit(0.0)) for part in (large, huge)), F.coalesce(small.cast("double"), F.lit(0.0)))
+    return F.when(F.count(x) > 0, total)
+
+
 def truncated_watts(c: Column | str) -> Column:
     """Power text read as a number and truncated toward zero to an int."""
     return to_number(c).try_cast("int")
@@ -68,9 +85,14 @@ def device_id_from_path(c: Column | str) -> Column:
     return F.regexp_replace(name, LOG_SUFFIX_PATTERN, "")
 
 
+def dated_millis(c: Column | str) -> Column:
+    """Epoch milliseconds that fall in the years 1 to 9999, else null (for example nanoseconds)."""
+    return F.when(col_of(c).between(FIRST_MILLIS, LAST_MILLIS), col_of(c))
+
+
 def utc_day_of_millis(c: Column | str) -> Column:
     """UTC calendar day of an epoch-millisecond value (independent of the session zone)."""
-    return F.date_from_unix_date(F.floor(col_of(c) / F.lit(MILLIS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(dated_millis(c) / F.lit(MILLIS_PER_DAY)).cast("int"))
 
 
 def utc_hour_of_millis(c: Column | str) -> Column:
@@ -80,12 +102,12 @@ def utc_hour_of_millis(c: Column | str) -> Column:
 
 def utc_hour_start_of_millis(c: Column | str) -> Column:
     """Start of the UTC hour holding an epoch-millisecond value, as a timestamp."""
-    return F.timestamp_seconds(F.floor(col_of(c) / F.lit(MILLIS_PER_HOUR)) * F.lit(3600))
+    return F.timestamp_seconds(F.floor(dated_millis(c) / F.lit(MILLIS_PER_HOUR)) * F.lit(3600))
 
 
 def millis_to_timestamp(c: Column | str) -> Column:
     """Epoch milliseconds as a timestamp instant."""
-    return F.timestamp_millis(col_of(c))
+    return F.timestamp_millis(dated_millis(c))
 
 
 def written_day(c: Column | str) -> Column:
@@ -157,7 +179,7 @@ def iso_instant(c: Column | str, allow_space: bool = False) -> Column:
     sep = "[T ]" if allow_space else "T"
     pattern = (
         r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + sep
-        + r"([0-9]{2}):([0-9]{2}):([0-9]{2}(?:[.][0-9]+)?)Z?$"
+        + r"([0-9]{2}):([0-9]{2}):([0-5][0-9](?:[.][0-9]+)?)Z?$"
     )
 
     def part(i: int, dtype: str) -> Column:

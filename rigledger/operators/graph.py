@@ -5,38 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rigledger.sources.storage import checkpoint_dir
+from rigledger.operators.components import connected_components
+
 
 def connected_rig_labels(edges: DataFrame) -> DataFrame:
-    """Smallest rig id of each rig's connected component, by min-label propagation.
-
-    ``edges`` holds distinct (rig_id, address) pairs.  Each round spreads the
-    smallest label from rigs to their addresses and back, as two grouped
-    aggregates (combined map-side, so a busy address is never one hot task;
-    adaptive execution splits the joins of a rig or address with very many
-    edges).  Labels only decrease and are rig ids, so the loop ends, after as
-    many rounds as the widest component's diameter, when a round changes
-    nothing.  The edges and each round's labels are checkpointed to the
-    session's shared checkpoint folder, which keeps the plan short, avoids
-    rereading the payouts each round and lets a lost executor be recovered.
+    """(rig_id, label): the smallest rig id of each rig's connected component.
+
+    ``edges`` holds (rig_id, address) pairs.  Rigs and addresses are the nodes of one graph.
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("rig_id").distinct().withColumn("label", F.col("rig_id")).checkpoint()
-    while True:
-        by_address = edges.join(labels, "rig_id").groupBy("address").agg(F.min("label").alias("label"))
-        spread = edges.join(by_address, "address").groupBy("rig_id").agg(F.min("label").alias("spread"))
-        updated = (
-            labels.join(spread, "rig_id", "left")
-            .select("rig_id", F.least("label", F.coalesce("spread", "label")).alias("label"), "label")
-            .toDF("rig_id", "label", "old")
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.drop("old")
-        if changed == 0:
-            break
-    return labels
+    links = edges.select(F.concat(F.lit("r"), "rig_id").alias("rig"), F.concat(F.lit("a"), "address").alias("address"))
+    rigs = connected_components(links).where(F.col("node").startswith("r"))
+    rigs = rigs.select(F.expr("substring(node, 2)").alias("rig_id"), "component")
+    return rigs.join(rigs.groupBy("component").agg(F.min("rig_id").alias("label")), "component").select("rig_id", "label")
 
 
 def wallet_rig_groups(payouts: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from rigledger.functions.columns import (
     iso_instant,
     ledger_day,
     local_text_to_epoch,
+    exact_sum,
     to_decimal,
     to_number,
     utc_midnight_epoch,
@@ -152,8 +153,8 @@ def ledger_activity_summary(ledger: DataFrame) -> DataFrame:
     """Entries and totals per normalized coin and activity."""
     return ledger.groupBy(norm_text("coin").alias("coin"), norm_text("activity").alias("activity")).agg(
         F.count(F.lit(1)).alias("entries"),
-        F.sum(to_decimal("amount")).cast("double").alias("total_amount"),
-        F.sum(to_decimal("order_total")).cast("double").alias("total_order"),
+        exact_sum("amount").alias("total_amount"),
+        exact_sum("order_total").alias("total_order"),
     )
 
 

@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigledger.functions.columns import device_id_from_path, to_decimal, to_number, written_day
+from rigledger.functions.columns import device_id_from_path, exact_sum, to_decimal, to_number, written_day
 from rigledger.functions.energy import DEFAULT_RATE
 from rigledger.operators.energy import daily_energy_cost, daily_power_stats, with_daily_cost
-from rigledger.operators.joins import broadcast_if_small
 
 REPORT_COLUMNS = [
     "day",
@@ -53,7 +52,7 @@ def daily_payout_totals(payouts: DataFrame) -> DataFrame:
         F.col("rig_id").alias("device_id"),
     ).agg(
         F.count(F.lit(1)).alias("payout_count"),
-        F.sum(payout_amount()).cast("double").alias("payout_amount"),
+        exact_sum("amount").alias("payout_amount"),
     )
 
 
@@ -82,7 +81,7 @@ def priced_daily_payouts(payouts: DataFrame, prices: DataFrame) -> DataFrame:
     row with a null price.  There is no carry-forward.
     """
     totals = daily_payout_totals(payouts)
-    day_prices = broadcast_if_small(daily_prices(prices).where(F.col("day").isNotNull()))
+    day_prices = daily_prices(prices).where(F.col("day").isNotNull())
     return totals.join(day_prices, on="day", how="left").select(
         "day",
         "device_id",
@@ -110,13 +109,11 @@ def combine_daily_sides(
       name.  A device listed twice yields two rows.  Nothing is deduplicated.
     """
     energy = with_daily_cost(energy_stats, rate).withColumn("energy_device_id", F.col("device_id"))
-    day_prices = broadcast_if_small(daily_prices(prices).where(F.col("day").isNotNull()))
+    day_prices = daily_prices(prices).where(F.col("day").isNotNull())
     priced = payout_totals.join(day_prices, on="day", how="left")
     joined = energy.join(priced, on=["day", "device_id"], how="full")
-    names = broadcast_if_small(
-        devices.select(F.col("id").alias("energy_device_id"), F.col("name").alias("device_name"))
-        .where(F.col("energy_device_id").isNotNull())
-    )
+    names = (devices.select(F.col("id").alias("energy_device_id"), F.col("name").alias("device_name"))
+        .where(F.col("energy_device_id").isNotNull()))
     report = joined.join(names, on="energy_device_id", how="left")
     return report.select(
         *[
@@ -161,7 +158,7 @@ def daily_mining_margin(
     """
     energy = daily_energy_cost(readings, rate).select("day", "device_id", "daily_cost")
     paid = daily_payout_totals(payouts).select("day", "device_id", "payout_amount")
-    price = broadcast_if_small(mean_daily_price(prices))
+    price = mean_daily_price(prices)
     both = (
         energy.where(F.col("day").isNotNull() & F.col("device_id").isNotNull())
         .join(paid, on=["day", "device_id"], how="inner")
@@ -196,7 +193,7 @@ def device_monthly_mining_summary(
         .where(F.col("day").isNotNull() & F.col("device_id").isNotNull())
         .select("day", "device_id", "payout_amount", F.lit(True).alias("has_payout"))
     )
-    price = broadcast_if_small(mean_daily_price(prices))
+    price = mean_daily_price(prices)
     days = energy.join(paid, on=["day", "device_id"], how="full").join(price, on="day", how="left")
     value = F.col("price") * F.col("payout_amount")
     monthly = days.groupBy(
@@ -228,7 +225,7 @@ def device_breakeven_price(readings: DataFrame, payouts: DataFrame, rate: float
             F.year(day).alias("year"),
             F.month(day).alias("month"),
         )
-        .agg(F.sum(payout_amount()).cast("double").alias("coins"))
+        .agg(exact_sum("amount").alias("coins"))
     )
     out = cost.join(coins, on=["device_id", "year", "month"], how="left")
     return out.select(
@@ -328,7 +325,7 @@ def pool_monthly_payouts(payouts: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("rig_id"),
         payout_amount().alias("amount"),
     ).where(F.col("day").isNotNull())
-    priced = rows.join(broadcast_if_small(mean_daily_price(prices)), "day", "left")
+    priced = rows.join(mean_daily_price(prices), "day", "left")
     return priced.groupBy("label", F.year("day").alias("year"), F.month("day").alias("month")).agg(
         F.count(F.lit(1)).alias("payouts"),
         F.count_distinct("rig_id").alias("rigs"),

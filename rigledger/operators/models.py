@@ -17,7 +17,6 @@ from rigledger.functions.columns import (
 )
 from rigledger.functions.energy import DEFAULT_RATE
 from rigledger.operators.energy import daily_energy_cost
-from rigledger.operators.joins import broadcast_if_small
 from rigledger.operators.mining import daily_payout_totals, mean_daily_price
 
 # 2021-01-01T00:00:00Z in epoch milliseconds: month 0 of the forecast axis.
@@ -41,7 +40,7 @@ def device_power_states(readings: DataFrame) -> DataFrame:
     per_value = keyed.groupBy("device_id", "watts").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(w).alias("s"),
-        F.sum(w * w).alias("q"),
+        F.sum((w * w).cast("decimal(38,0)")).alias("q"),
     )
     upto = Window.partitionBy("device_id").orderBy("watts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("device_id")
@@ -60,6 +59,8 @@ def device_power_states(readings: DataFrame) -> DataFrame:
     s2 = (F.col("st") - F.col("s1")).cast("double")
     q2 = (F.col("qt") - F.col("q1")).cast("double")
     sse = (q1 - s1 * s1 / n1) + (q2 - s2 * s2 / n2)
+    # Equal splits can differ in the last digits of a double, so only 12 digits of the total count.
+    sse = F.round(sse / F.greatest(F.col("qt").cast("double"), F.lit(1.0)), 12)
     candidates = cum.where(F.col("n1") < F.col("nt")).select(
         "device_id",
         F.struct(
@@ -211,7 +212,7 @@ def payout_features(
     days = (
         energy.join(paid, ["day", "device_id"], "full")
         .where(F.col("day").isNotNull() & F.col("device_id").isNotNull())
-        .join(broadcast_if_small(mean_daily_price(prices)), "day", "left")
+        .join(mean_daily_price(prices), "day", "left")
     )
     recent = (
         Window.partitionBy("device_id")

@@ -18,6 +18,7 @@ from rigledger.functions.columns import device_id_from_path, utc_day_of_millis,
 from rigledger.operators import mining
 from rigledger.sources.files import read_table_or_none
 from rigledger.sources.snapshots import SnapshotTable, month_of
+from rigledger.sources.storage import stored
 
 PARTITION_COLUMNS = ["year", "month"]
 
@@ -29,7 +30,9 @@ def with_month_partition(report: DataFrame) -> DataFrame:
 def partition_fingerprints(rows: DataFrame) -> DataFrame:
     """Order-insensitive fingerprint of each (year, month) partition: row count and hash sum."""
     data_cols = [c for c in rows.columns if c not in PARTITION_COLUMNS]
-    h = F.xxhash64(*[F.col(c) for c in data_cols]).cast("decimal(38,0)")
+    # The hash skips nulls, so which columns are null is hashed too.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in data_cols])
+    h = F.xxhash64(nulls, *[F.col(c) for c in data_cols]).cast("decimal(38,0)")
     return rows.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h"))
 
 
@@ -58,24 +61,30 @@ def export_report_by_month(report: DataFrame, root: str) -> DataFrame:
     Each partition's fingerprint (row count and a sum of row hashes, which
     does not depend on row order) is kept in ``root/_fingerprints`` after
     every write, so the next export compares against it without rereading
-    the stored rows.  Partitions whose rows are unchanged keep their files.
+    the stored rows.  Partitions whose rows are unchanged keep their files, unless a
+    stored month has no rows any more: then the whole export is replaced.
     Rows with a null day go to the partition with null year and month.
     Returns the folder read back.
     """
     spark = report.sparkSession
-    rows = with_month_partition(report)
+    rows = stored(with_month_partition(report))  # computed once for the fingerprints and the write
     # One row per month, so the fingerprints are held on the driver once and
     # reused for the comparison and for the sidecar written afterwards.
     fresh = spark.createDataFrame(partition_fingerprints(rows).collect(), FINGERPRINT_SCHEMA)
     old = read_table_or_none(spark, f"{root}/_fingerprints")
     if old is None:
-        stored = read_table_or_none(spark, root)
-        old = None if stored is None else partition_fingerprints(stored)
+        before = read_table_or_none(spark, root)
+        old = None if before is None else partition_fingerprints(before)
+    if old is not None:
+        old = spark.createDataFrame(old.collect(), FINGERPRINT_SCHEMA)
+    gone = old is not None and not old.join(fresh, _null_safe_on(old, fresh, PARTITION_COLUMNS), "left_anti").isEmpty()
     changed = changed_partitions(fresh, old)
-    to_write = rows.join(F.broadcast(changed), _null_safe_on(rows, changed, PARTITION_COLUMNS), "left_semi")
+    changed_rows = rows.join(F.broadcast(changed), _null_safe_on(rows, changed, PARTITION_COLUMNS), "left_semi")
     (
-        to_write.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        (rows if gone else changed_rows)
+        .hint("rebalance", *PARTITION_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if gone else "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )

@@ -40,15 +40,17 @@ def read_csv_text(
 ) -> DataFrame:
     """Headed CSV files as all-string columns.
 
-    With ``columns`` the header is still required, but the schema is declared
-    instead of taken from it, which skips the header-reading pass.  With
+    Columns are named by the header.  With ``columns`` exactly those are returned, in that
+    order whatever theirs in the file, and null where the header lacks one.  Quoted
+    texts may hold line breaks, so a file is read by one task.  With
     ``text_nulls`` null is the \\N marker and an empty field is an empty
     text; otherwise an empty field is null.
     """
     reader = spark.read.options(**(CSV_TEXT_OPTIONS if text_nulls else REPORT_CSV_OPTIONS))
-    if columns is not None:
-        reader = reader.schema(", ".join(f"`{c}` string" for c in columns))
-    return reader.csv(path)
+    rows = reader.option("multiLine", "true").csv(path)
+    if columns is None:
+        return rows
+    return rows.select(*(F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c) for c in columns))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -112,7 +114,7 @@ def parse_power_log_files(raw: DataFrame, root: str, delivery_folders: bool = Fa
     landed.  With ``delivery_folders`` every file sits in a delivery folder
     directly below ``root`` (one folder per upload), which is not part of the
     log path.  A file that does not parse as an array gives one row with null
-    line_no, ts and pw, so it can be quarantined.
+    line_no, ts and pw, so it can be quarantined; an empty file or array gives none.
 
     Columns: log_file (path below the root), line_no, ts, pw, landed_at,
     device_id (from the file name).
@@ -120,11 +122,12 @@ def parse_power_log_files(raw: DataFrame, root: str, delivery_folders: bool = Fa
     rel = relative_file_path(F.col("_metadata.file_path"), root)
     if delivery_folders:
         rel = F.regexp_replace(rel, r"^[^/]*/", "")
-    parsed = raw.select(
+    parsed = raw.where(F.trim("value") != "").select(
         rel.alias("log_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.from_json("value", f"array<{POWER_LOG_RECORD}>").alias("records"),
     )
+    parsed = parsed.where("records is null or size(records) > 0")
     exploded = parsed.select(
         "log_file", "landed_at", F.posexplode_outer("records").alias("line_no", "record")
     )
