@@ -4,6 +4,8 @@
     python -m rigledger run daily_energy_cost --tables /data/tables --out /reports/cost --format csv
     spark-submit --py-files rigledger.zip rigledger/__main__.py run daily_mining_report \
         --tables /data/tables --out /reports/daily
+    python -m rigledger mining-report --logs /landing/logs --payouts /landing/payouts.csv \
+        --prices /landing/prices.csv --devices /landing/devices.csv --tz Europe/Berlin --out /reports/daily
 
 ``run`` reads the tables named ``{name}.parquet`` under ``--tables`` and
 writes the report to ``--out`` (Parquet by default, or headed CSV), replacing
@@ -19,7 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rigledger.plans import analytics_jobs, ledger_jobs, quality_jobs, reports
-from rigledger.sources.files import write_csv
+from rigledger.plans.file_jobs import daily_mining_report_job
+from rigledger.sources.files import read_csv_text, write_csv
 
 
 def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -47,8 +50,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="folder holding the tables as {name}.parquet")
     run.add_argument("--out", required=True, help="output folder (replaced)")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    report = sub.add_parser("mining-report", help="daily mining report from log files and CSV exports, as one CSV file")
+    report.add_argument("--logs", required=True, help="root of the tree of JSON power logs")
+    report.add_argument("--payouts", required=True, help="wallet export (CSV)")
+    report.add_argument("--prices", required=True, help="daily price export (CSV)")
+    report.add_argument("--devices", required=True, help="device names (CSV with the columns id and name)")
+    report.add_argument("--out", required=True, help="output folder (replaced)")
+    report.add_argument("--tz", default="UTC", help="time zone of the readings' days, such as Europe/Berlin")
     args = parser.parse_args(argv)
 
+    if args.command == "mining-report":
+        spark = SparkSession.builder.appName("rigledger mining-report").getOrCreate()
+        devices = read_csv_text(spark, args.devices, ["id", "name"])
+        daily_mining_report_job(spark, args.logs, args.payouts, args.prices, devices, args.out, tz=args.tz)
+        return 0
+
     jobs = available_reports()
     if args.command == "list":
         print("\n".join(jobs))

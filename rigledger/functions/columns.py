@@ -70,6 +70,20 @@ def exact_sum(c: Column | str) -> Column:
     return F.when(F.count(x) > 0, total)
 
 
+def exact_magnitude(c: Column | str) -> Column:
+    """The absolute value of a number's text as significant digits and a power of ten.
+
+    Texts of equal absolute value, such as '-0.10' and '1e-1', give equal results, at any size and precision.
+    """
+    t = F.trim(col_of(c))
+    parts = [F.regexp_extract(t, r"^[+-]?([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", i) for i in (1, 2, 3)]
+    digits = F.regexp_replace(F.concat(parts[0], parts[1]), "^0+", "")
+    short = F.regexp_replace(digits, "0+$", "")
+    power = F.coalesce(parts[2].try_cast("long"), F.lit(0)) - F.length(parts[1]) + F.length(digits) - F.length(short)
+    text = F.when(short == "", F.lit("0")).otherwise(F.concat_ws("e", short, power.cast("string")))
+    return F.when(t.rlike(NUMBER_PATTERN), text)
+
+
 def truncated_watts(c: Column | str) -> Column:
     """Power text read as a number and truncated toward zero to an int."""
     return to_number(c).try_cast("int")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigledger.functions.columns import (
+    dated_millis,
     device_id_from_path,
     truncated_watts,
     utc_day_of_millis,
@@ -27,13 +28,13 @@ from rigledger.functions.energy import (
 )
 
 
-def local_day_of_millis(ts: Column, tz: str) -> Column:
+def local_day_of_millis(ts: Column, tz: str | Column) -> Column:
     """Calendar day of an epoch-millisecond value in zone ``tz``, whatever the session zone."""
-    if tz.upper() in ("UTC", "Z", "+00:00", "ETC/UTC"):
+    if isinstance(tz, str) and tz.upper() in ("UTC", "Z", "+00:00", "ETC/UTC"):
         return utc_day_of_millis(ts)
     epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    utc_wall = F.timestamp_add("MILLISECOND", ts, epoch)
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
+    utc_wall = F.timestamp_add("MILLISECOND", dated_millis(ts), epoch)
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz) if isinstance(tz, str) else tz, utc_wall))
 
 
 def keyed_readings(readings: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -263,3 +264,28 @@ def latest_reading_per_device(readings: DataFrame) -> DataFrame:
             "readings",
         )
     )
+
+
+def device_energy_anomalies_daily(
+    readings: DataFrame, baseline_days: int = 28, min_days: int = 7, limit: float = 3.0
+) -> DataFrame:
+    """Device-days whose energy lies more than ``limit`` standard deviations off the device's own recent days.
+
+    The baseline holds the device's days with readable power among the ``baseline_days`` calendar
+    days before, at least ``min_days`` of them.  Differences below a billionth of it are rounding.
+    The window runs over one row per day, never over readings.
+    """
+    daily = daily_energy_cost(readings).select("day", "device_id", "daily_wh").dropna(subset=["day", "daily_wh"])
+    before = Window.partitionBy("device_id").orderBy(F.unix_date("day")).rangeBetween(-baseline_days, -1)
+    rated = daily.select(
+        "*",
+        F.count("daily_wh").over(before).alias("baseline_days"),
+        F.avg("daily_wh").over(before).alias("baseline_wh"),
+        F.stddev_pop("daily_wh").over(before).alias("baseline_std"),
+    )
+    off = F.abs(F.col("daily_wh") - F.col("baseline_wh"))
+    return rated.where(
+        (F.col("baseline_days") >= min_days)
+        & (off > F.lit(limit) * F.col("baseline_std"))
+        & (off >= F.abs("baseline_wh") * 1e-9)
+    )

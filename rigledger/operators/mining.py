@@ -240,15 +240,9 @@ def device_breakeven_price(readings: DataFrame, payouts: DataFrame, rate: float
     )
 
 
-def carry_forward_daily_price(prices: DataFrame) -> DataFrame:
-    """One price per calendar day from the first to the last known day, gaps filled forward.
-
-    The known price of a day is that of its latest ``snapped_at`` text (the
-    larger price on a tie).  The calendar is generated from the day range, and
-    the fill is a running ``last`` over days: the series has one row per day,
-    so it stays small whatever the size of the export.
-    """
-    known = (
+def latest_daily_price(prices: DataFrame) -> DataFrame:
+    """One price per written day: the readable price of its latest ``snapped_at`` text, the larger one on a tie."""
+    return (
         prices.select(
             written_day("snapped_at").alias("day"),
             F.col("snapped_at"),
@@ -259,6 +253,17 @@ def carry_forward_daily_price(prices: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("snapped_at", "price")).alias("k"))
         .select("day", F.col("k.price").alias("price"))
     )
+
+
+def carry_forward_daily_price(prices: DataFrame) -> DataFrame:
+    """One price per calendar day from the first to the last known day, gaps filled forward.
+
+    The known price of a day is that of its latest ``snapped_at`` text (the
+    larger price on a tie).  The calendar is generated from the day range, and
+    the fill is a running ``last`` over days: the series has one row per day,
+    so it stays small whatever the size of the export.
+    """
+    known = latest_daily_price(prices)
     span = known.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -311,15 +316,17 @@ def mining_report_coverage(report: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(COVERAGE_CATEGORIES)}, {stack}) as (category, rows)")
 
 
-def pool_monthly_payouts(payouts: DataFrame, prices: DataFrame) -> DataFrame:
+def pool_monthly_payouts(payouts: DataFrame, prices: DataFrame, asset: str = "QRV") -> DataFrame:
     """Payouts per pool label and calendar month: rows, rigs paid, coins and their value.
 
-    Days are the written payout days (rows without one are left out); the
+    Only what pools paid in ``asset`` counts (types ``Mined`` and ``Received with``), and repeated
+    export rows count once.  Days are the written payout days (rows without one are left out); the
     value prices each row at the mean snapshot price of its day, and rows of
     unpriced days add no value.  Labels are taken as written.
     """
     day = written_day("date")
-    rows = payouts.select(
+    paid = payouts.where(F.col("type").isin("Mined", "Received with") & (F.upper(F.trim("asset")) == asset))
+    rows = paid.distinct().select(
         F.col("label"),
         day.alias("day"),
         F.col("rig_id"),

@@ -18,10 +18,14 @@ from rigledger.functions.columns import (
 from rigledger.functions.energy import DEFAULT_RATE
 from rigledger.operators.energy import daily_energy_cost
 from rigledger.operators.mining import daily_payout_totals, mean_daily_price
+from rigledger.sources.storage import stored
 
 # 2021-01-01T00:00:00Z in epoch milliseconds: month 0 of the forecast axis.
 FORECAST_EPOCH_MS = 1_609_459_200_000
 
+# Parts that the readings of one device are split into for joins.
+SALTS = 32
+
 
 def device_power_states(readings: DataFrame) -> DataFrame:
     """Split each device's readings into an idle and an active level at the best threshold.
@@ -40,7 +44,6 @@ def device_power_states(readings: DataFrame) -> DataFrame:
     per_value = keyed.groupBy("device_id", "watts").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(w).alias("s"),
-        F.sum((w * w).cast("decimal(38,0)")).alias("q"),
     )
     upto = Window.partitionBy("device_id").orderBy("watts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("device_id")
@@ -49,22 +52,21 @@ def device_power_states(readings: DataFrame) -> DataFrame:
         "watts",
         F.sum("n").over(upto).alias("n1"),
         F.sum("s").over(upto).alias("s1"),
-        F.sum("q").over(upto).alias("q1"),
         F.sum("n").over(whole).alias("nt"),
         F.sum("s").over(whole).alias("st"),
-        F.sum("q").over(whole).alias("qt"),
     )
-    n1, s1, q1 = F.col("n1").cast("double"), F.col("s1").cast("double"), F.col("q1").cast("double")
+    n1, s1 = F.col("n1").cast("double"), F.col("s1").cast("double")
     n2 = (F.col("nt") - F.col("n1")).cast("double")
     s2 = (F.col("st") - F.col("s1")).cast("double")
-    q2 = (F.col("qt") - F.col("q1")).cast("double")
-    sse = (q1 - s1 * s1 / n1) + (q2 - s2 * s2 / n2)
-    # Equal splits can differ in the last digits of a double, so only 12 digits of the total count.
-    sse = F.round(sse / F.greatest(F.col("qt").cast("double"), F.lit(1.0)), 12)
+    # The squared error is least where the group means lie furthest apart: (s1 nt - st n1)^2 / (n1 n2).
+    # Both products are exact integers, so equally good splits compare equal.
+    whole_number = {c: F.col(c).cast("decimal(19,0)") for c in ("n1", "s1", "nt", "st")}
+    apart = (whole_number["s1"] * whole_number["nt"] - whole_number["st"] * whole_number["n1"]).cast("double")
+    sizes = (whole_number["n1"] * (whole_number["nt"] - whole_number["n1"])).cast("double")
     candidates = cum.where(F.col("n1") < F.col("nt")).select(
         "device_id",
         F.struct(
-            sse.alias("sse"),
+            (-apart * apart / sizes).alias("error"),
             F.col("watts").alias("t"),
             (s1 / n1).alias("idle_mean"),
             (s2 / n2).alias("active_mean"),
@@ -129,12 +131,14 @@ def power_outlier_readings(readings: DataFrame, limit: float = 4.0) -> DataFrame
         "ts",
         to_number("pw").alias("watts"),
     ).where(F.col("ts").isNotNull() & F.col("watts").isNotNull())
-    # One row per device.  Adaptive execution broadcasts it once its real
-    # size is known to be small, without a second pass to count it.
-    stats = r.groupBy("device_id").agg(F.avg("watts").alias("mean"), F.stddev_pop("watts").alias("std"))
+    # One row per device, stored so that its real size decides on a broadcast.  Where it is too large for one,
+    # the salt spreads each device's readings over several tasks.
+    stats = stored(r.groupBy("device_id").agg(F.avg("watts").alias("mean"), F.stddev_pop("watts").alias("std")))
+    r = r.withColumn("salt", F.pmod(F.xxhash64("log_file", "line_no"), F.lit(SALTS)).cast("int"))
+    stats = stats.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     z = (F.col("watts") - F.col("mean")) / F.col("std")
     return (
-        r.join(stats, "device_id")
+        r.join(stats, ["device_id", "salt"])
         .where((F.col("std") > 0) & (F.abs(F.col("watts") - F.col("mean")) > F.lit(limit) * F.col("std")))
         .select("device_id", "log_file", "line_no", "ts", "watts", z.alias("z"))
     )
@@ -170,7 +174,7 @@ def device_profile_clusters(readings: DataFrame, k: int = 3, seed: int = 7) -> D
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    profile = hourly_profiles(readings)
+    profile = stored(hourly_profiles(readings))
     hours = [f"h{h:02d}" for h in range(24)]
     points = VectorAssembler(inputCols=hours, outputCol="features").transform(profile)
     n_devices = profile.count()
@@ -205,7 +209,7 @@ def payout_features(
     Rig-days come from both energy readings and payouts.  Trailing means run
     over the rig's own calendar with a range window, so each window partition
     holds one row per day of one rig, never raw readings.  A day without a
-    payout counts as 0 coins.
+    payout counts as 0 coins, but what follows the last day of all is unknown (null).
     """
     energy = daily_energy_cost(readings, rate).select("day", "device_id", "daily_wh")
     paid = daily_payout_totals(payouts).select("day", "device_id", "payout_amount")
@@ -233,7 +237,9 @@ def payout_features(
             F.coalesce(F.avg("price").over(recent), F.lit(0.0)).alias("price"),
         )
         .join(nxt, ["day", "device_id"], "left")
-        .withColumn("next_payout", F.coalesce("next_payout", F.lit(0.0)))
+        .join(F.broadcast(days.agg(F.max("day").alias("last_day"))), F.lit(True))
+        .withColumn("next_payout", F.when(F.col("day") < F.col("last_day"), F.coalesce("next_payout", F.lit(0.0))))
+        .drop("last_day")
     )
 
 
@@ -257,13 +263,20 @@ def fit_payout_model(features: DataFrame):
 def daily_payout_forecast(readings: DataFrame, payouts: DataFrame, prices: DataFrame, rate: float = DEFAULT_RATE) -> DataFrame:
     """Predicted next-day payout per rig and day from that day's energy, payouts and price.
 
-    The model is fitted on every rig-day; the result holds the day the
+    Rigs are split in two halves, and each half is predicted by a model
+    fitted on the other, so no prediction has seen its own rig.  The result holds the day the
     prediction is made on, the day it is for, the prediction and, where known,
     the actual payout of that day.
     """
-    features = payout_features(readings, payouts, prices, rate)
-    model = fit_payout_model(features)
-    return model.transform(features).select(
+    half = F.pmod(F.xxhash64("device_id"), F.lit(2))
+    features = stored(payout_features(readings, payouts, prices, rate).withColumn("half", half))
+    known = features.where(F.col("next_payout").isNotNull())
+    predicted = []
+    for part in (0, 1):
+        others = known.where(F.col("half") != part)
+        model = fit_payout_model(known if others.isEmpty() else others)
+        predicted.append(model.transform(features.where(F.col("half") == part)))
+    return predicted[0].union(predicted[1]).select(
         "device_id",
         "day",
         F.date_add("day", 1).alias("forecast_day"),

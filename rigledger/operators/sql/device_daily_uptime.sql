@@ -19,6 +19,14 @@ WITH p AS (
   UNION ALL
   SELECT device_id, watts, d0 + 1, e - midnight FROM h WHERE e IS NOT NULL AND e > midnight
 )
-SELECT device_id, CAST(DATE '1970-01-01' + d AS DATE) AS day,
-  sum(ms) / 3600000.0 AS covered_hours, sum(ms) / 3600000.0 / 24.0 AS uptime_share
-FROM pieces WHERE ms > 0 GROUP BY device_id, d
+, covered AS (
+  SELECT device_id, d, sum(ms) / 3600000.0 AS hours, lead(d) OVER (PARTITION BY device_id ORDER BY d) AS until
+  FROM pieces WHERE ms > 0 GROUP BY device_id, d
+), days AS (
+  SELECT device_id, d, hours FROM covered
+  UNION ALL
+  SELECT device_id, unnest(range(d + 1, until)), 0.0 FROM covered WHERE until - d - 1 BETWEEN 1 AND 366
+)
+SELECT device_id, CAST(DATE '1970-01-01' + CAST(d AS INTEGER) AS DATE) AS day,
+  hours AS covered_hours, hours / 24.0 AS uptime_share
+FROM days

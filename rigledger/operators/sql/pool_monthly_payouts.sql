@@ -4,7 +4,7 @@ WITH p AS (
     CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)') THEN TRY_CAST(substr(date, 1, 10) AS DATE) END AS day,
     CASE WHEN regexp_matches(trim(amount), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
          THEN TRY_CAST(trim(amount) AS DECIMAL(28,10)) END AS amount
-  FROM payouts
+  FROM (SELECT DISTINCT * FROM payouts WHERE type IN ('Mined', 'Received with') AND upper(trim(asset)) = 'QRV')
 ), s AS (
   SELECT day, avg(price) AS price FROM (
     SELECT

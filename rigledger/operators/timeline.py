@@ -105,13 +105,27 @@ def time_weighted_daily_energy(readings: DataFrame, max_hold_ms: int = MILLIS_PE
     )
 
 
-def device_daily_uptime(readings: DataFrame, max_hold_ms: int = MILLIS_PER_HOUR) -> DataFrame:
+def device_daily_uptime(
+    readings: DataFrame, max_hold_ms: int = MILLIS_PER_HOUR, longest_outage_days: int = 366
+) -> DataFrame:
     """Share of each UTC day a device was reporting: covered hours (each reading held until the
-    next one, at most ``max_hold_ms``) over 24."""
+    next one, at most ``max_hold_ms``) over 24.
+
+    Days without any reading between two days with some have a row with 0.  Silence of more than
+    ``longest_outage_days`` is no outage (a device in storage, or a wrong clock) and has no rows.
+    """
     covered = time_weighted_daily_energy(readings, max_hold_ms)
-    return covered.select(
+    following = F.lead("day").over(Window.partitionBy("device_id").orderBy("day"))
+    silent = F.datediff("until", "day") - 1
+    last = F.when(silent.between(1, longest_outage_days), F.date_sub("until", 1)).otherwise(F.col("day"))
+    days = covered.withColumn("until", following).select(
+        "device_id", "covered_hours", F.col("day").alias("first"), F.explode(F.sequence("day", last)).alias("day")
+    )
+    return days.select(
         "device_id",
         "day",
-        "covered_hours",
+        F.when(F.col("day") == F.col("first"), F.col("covered_hours")).otherwise(0.0).alias("covered_hours"),
+    ).select(
+        "*",
         (F.col("covered_hours") / F.lit(24.0)).alias("uptime_share"),
     )

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigledger.operators import energy, mining
+from rigledger.operators import accounts, energy, mining
 from rigledger.plans.incremental import export_report_by_month as export_by_month
 from rigledger.sources.storage import work_dir
 from rigledger.sources.tables import read_table
@@ -122,3 +122,16 @@ def export_report_by_month(spark: SparkSession, tables_dir: str, root: str | Non
 
 def pool_monthly_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.pool_monthly_payouts(_t(spark, tables_dir, "payouts"), _t(spark, tables_dir, "price_snapshots"))
+
+
+def device_energy_anomalies_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return energy.device_energy_anomalies_daily(_t(spark, tables_dir, "power_readings"))
+
+
+def site_monthly_electricity_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("power_readings", "device_sites", "site_tariffs")
+    return accounts.site_monthly_electricity_bills(*(_t(spark, tables_dir, name) for name in names))
+
+
+def recover_payout_rigs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.recover_payout_rigs(_t(spark, tables_dir, "payouts"))
