@@ -18,19 +18,19 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Customary notices, and the label of their license.
+# Customary notices: label of the license, the phrase by which the notice is found, and its text.
 NOTICES = [
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("lgpl", "licensed under the gnu lesser general public license"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("all-rights-reserved", "all rights reserved"),
+    ("gpl", "gnu general public license", "this work is licensed under the gnu general public license version 3"),
+    ("gpl", "gnu general public license", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "lesser general public license", "licensed under the gnu lesser general public license"),
+    ("apache", "apache license", "licensed under the apache license version 2 0"),
+    ("mit", "mit license", "released under the mit license"),
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("mpl", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
+    ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
 CONTAINMENT = 0.8
 
@@ -42,12 +42,17 @@ def _n_words(spaced: Column) -> Column:
     return F.when(inner == "", 0).otherwise(gaps.cast("long") + 1).cast("long")
 
 
+def _sought(phrase: str) -> str:
+    """A phrase as it stands in a text with two blanks between words."""
+    return " " + phrase.replace(" ", "  ") + " "
+
+
 def _phrase_places(rows: DataFrame) -> DataFrame:
     """(doc_id, copy, n_words, n_base, first_word, last_word, base) of texts given as ``spaced``."""
     n_words = F.col("n_words")
     counts, first, last, labels = [], [], [], []
     for phrase, label in PHRASES.items():
-        sought = " " + phrase.replace(" ", "  ") + " "
+        sought = _sought(phrase)
         left = F.octet_length(F.replace("spaced", F.lit(sought), F.lit("")))
         count = ((F.octet_length("spaced") - left) / len(sought)).cast("long")
         has = F.contains("spaced", F.lit(sought))
@@ -67,10 +72,29 @@ def _phrase_places(rows: DataFrame) -> DataFrame:
     )
 
 
-def notice_blocks(docs: DataFrame, notices: list[tuple[str, str]], containment: float, separator: str = "\n") -> DataFrame:
+def _blocks(rows: DataFrame, phrases: list[str], reach: int) -> DataFrame:
+    """(doc_id, copy, phrase, block): each place of a phrase in ``spaced``, with up to ``reach`` words on both sides.
+
+    A block ends at the next place of the same phrase.
+    """
+    held = F.array_compact(F.array(*(F.when(F.contains("spaced", F.lit(p)), F.lit(p)) for p in map(_sought, phrases))))
+    pieces = rows.select("doc_id", "copy", "spaced", F.explode(held).alias("phrase")).select(
+        "doc_id", "copy", "phrase", F.split("spaced", F.col("phrase")).alias("pieces")
+    )
+    n = F.size("pieces") - 1
+    sides = F.arrays_zip(F.slice("pieces", 1, n).alias("before"), F.slice("pieces", 2, n).alias("after"))
+    before, after = F.substring_index("side.before", "  ", -reach), F.substring_index("side.after", "  ", reach)
+    return pieces.select("doc_id", "copy", "phrase", F.explode(sides).alias("side")).select(
+        "doc_id", "copy", "phrase", F.concat(before, "phrase", after).alias("block")
+    )
+
+
+def notice_blocks(rows: DataFrame, notices: list[tuple[str, str, str]], containment: float) -> DataFrame:
     """(doc_id, copy, label, containment): every text block that holds enough of a notice's words.
 
-    Blocks are what stands between ``separator`` (a pattern).  A notice of n distinct words
+    Blocks are the words around the notices' phrases, as many on each side as the longest notice has.  Line
+    breaks and comment signs do not matter, so wrapped notices are found, and words far apart in a long text
+    do not add up to one.  A notice of n distinct words
     matches a block with at least ``containment`` * n of them.  The join is exact:
 
     * words are ordered from the rarest to the most frequent over all blocks;
@@ -78,28 +102,29 @@ def notice_blocks(docs: DataFrame, notices: list[tuple[str, str]], containment:
     * the block must have enough of the notices' words at all (length filter);
     * enough words must follow the first shared one on both sides (positional filter).
     """
-    sets = [(label, sorted(set(text.split()))) for label, text in notices]
+    sets = [(label, sorted(set(text.split()))) for label, _, text in notices]
     needed = [math.ceil(round(containment * len(s), 9)) for _, s in sets]
     vocabulary = sorted({w for _, s in sets for w in s})
-    lines = docs.select("doc_id", "copy", F.explode(F.split("lowered", separator)).alias("block"))
+    reach = max(len(text.split()) for _, _, text in notices)
+    around = _blocks(rows, sorted({phrase for _, phrase, _ in notices}), reach)
     held = F.array_intersect(words(F.col("block")), F.array(*map(F.lit, vocabulary)))
-    blocks = stored(lines.select("doc_id", "copy", held.alias("held"))).where(F.size("held") >= min(needed))
+    blocks = stored(around.select("doc_id", "copy", held.alias("held"))).where(F.size("held") >= min(needed))
     counts = {r["word"]: r["count"] for r in blocks.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rank = {w: i + 1 for i, w in enumerate(order)}
-    rows = []
+    firsts = []
     for i, ((label, held_words), need) in enumerate(zip(sets, needed, strict=True)):
         ranks = sorted(rank[w] for w in held_words)
-        rows += [(r, at, i, label, need, ranks) for at, r in enumerate(ranks[: len(ranks) - need + 1])]
+        firsts += [(r, at, i, label, need, ranks) for at, r in enumerate(ranks[: len(ranks) - need + 1])]
     schema = "rank int, notice_at int, notice int, label string, need int, notice_ranks array<int>"
-    prefixes = docs.sparkSession.createDataFrame(rows, schema)
+    prefixes = rows.sparkSession.createDataFrame(firsts, schema)
     ranked = blocks.select(
         "doc_id",
         "copy",
         F.array_sort(F.transform("held", lambda w: F.array_position(F.array(*map(F.lit, order)), w).cast("int"))).alias("ranks"),
     )
     starts = F.array_intersect(
-        F.slice("ranks", 1, F.size("ranks") - min(needed) + 1), F.array(*(F.lit(r) for r in sorted({row[0] for row in rows})))
+        F.slice("ranks", 1, F.size("ranks") - min(needed) + 1), F.array(*(F.lit(r) for r in sorted({first[0] for first in firsts})))
     )
     block_at = F.array_position("ranks", F.col("rank")) - 1
     follow = F.least(F.size("ranks") - block_at, F.size("notice_ranks") - F.col("notice_at"))
@@ -115,7 +140,7 @@ def notice_blocks(docs: DataFrame, notices: list[tuple[str, str]], containment:
 
 
 def license_labels(
-    docs: DataFrame, notices: list[tuple[str, str]] | None = None, containment: float = CONTAINMENT, separator: str = "\n"
+    docs: DataFrame, notices: list[tuple[str, str, str]] | None = None, containment: float = CONTAINMENT
 ) -> DataFrame:
     """License labels of every row: (doc_id, n_words, n_base, first_word, last_word, base, labels, score).
 
@@ -130,8 +155,9 @@ def license_labels(
     lowered = F.lower(F.coalesce("text", F.lit("")))  # the sought words are ASCII
     rows = docs.select("doc_id", text_copy(F.col("text")).alias("copy"), lowered.alias("lowered"))
     spaced = F.concat(F.lit(" "), F.regexp_replace("lowered", GAP, "  "), F.lit(" "))
-    base = _phrase_places(rows.select("doc_id", "copy", spaced.alias("spaced")))
-    matches = notice_blocks(rows, notices or NOTICES, containment, separator)
+    rows = rows.select("doc_id", "copy", spaced.alias("spaced"))
+    base = _phrase_places(rows)
+    matches = notice_blocks(rows, notices or NOTICES, containment)
     found = matches.groupBy("doc_id", "copy").agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment")
     )

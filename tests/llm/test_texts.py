@@ -197,6 +197,17 @@ def test_benchmark_windows_are_all_found(spark, make):
     assert sorted(r["doc_id"] for r in clean) == sorted(i for i, e in expected.items() if not e[1])
 
 
+def blocks_by_force(found: list[str]) -> list[tuple[str, set[str]]]:
+    """The words around each place of a notice's phrase, up to the next place of that phrase."""
+    reach, blocks = max(len(text.split()) for _, _, text in licenses.NOTICES), []
+    for phrase in {phrase for _, phrase, _ in licenses.NOTICES}:
+        n = len(phrase.split())
+        at = [i for i in range(len(found)) if found[i : i + n] == phrase.split()]
+        for last, i, after in zip([-n, *at], at, [*at[1:], len(found)], strict=False):
+            blocks.append((phrase, set(found[max(last + n, i - reach) : min(after, i + n + reach)])))
+    return blocks
+
+
 def test_license_phrases_and_notices(make):
     parts = ["gnu General ", "public license ", "CC", " by ", "mit license", "\n", "word ", "All rights reserved.\n", "Apache-License "]
     rows = made_up_texts(9, 200, parts, 20)
@@ -212,13 +223,25 @@ def test_license_phrases_and_notices(make):
             len(found), len(places), min(places, default=None), max(places, default=None)
         )
         more = set()
-        for block in (text or "").split("\n"):
-            for label, notice in licenses.NOTICES:
+        for phrase, block in blocks_by_force(found):
+            for label, _, notice in licenses.NOTICES:
                 sought = set(notice.split())
-                more |= {label} if len(sought & set(words(block))) >= 0.8 * len(sought) - 1e-9 else set()
+                more |= {label} if len(sought & block) >= 0.8 * len(sought) - 1e-9 else set()
         assert (r["base"], r["labels"]) == (sorted(base), sorted(base | more))
 
 
+def test_notices_are_found_as_they_are_wrapped(make):
+    texts = {
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "mpl": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL",
+        "mit": "# Permission is hereby granted, free of charge, to any person obtaining a copy\n#\n# of this software and associated",
+        "": "All of the\nseats are reserved.\n" + "The rights of way are old.\n" * 9,
+    }
+    got = licenses.license_labels(make(enumerate(texts.values()))).orderBy("doc_id").collect()
+    assert [",".join(r["labels"]) for r in got] == list(texts)
+    assert [r["score"] >= 0.8 for r in got] == [True, True, True, False]
+
+
 def test_edited_fingerprints_use_the_next_document(make):
     rows = made_up_texts(10, 50, ["the ", "house ", "Garden ", "der ", "é", ". ", "river "], 80)
     texts = dict(rows)
