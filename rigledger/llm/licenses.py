@@ -18,7 +18,10 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Customary notices: label of the license, the phrase by which the notice is found, and its text.
+# Longer names of other licenses that hold a phrase.
+OTHER_NAMES = {"cc by": ["cc by nc"]}
+
+# Customary notices: label of the license, the phrase that tells it from other licenses, and the text.
 NOTICES = [
     ("gpl", "gnu general public license", "this work is licensed under the gnu general public license version 3"),
     ("gpl", "gnu general public license", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
@@ -28,7 +31,11 @@ NOTICES = [
     ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("mpl", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "creative commons attribution", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by", "creative commons attribution 4 0", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by", "creative commons attribution 3 0", "this work is licensed under a creative commons attribution 3 0 unported license"),
+    ("cc-by", "creative commons attribution 2 5", "this work is licensed under a creative commons attribution 2 5 generic license"),
+    ("cc-by", "creative commons attribution 2 0", "this work is licensed under a creative commons attribution 2 0 generic license"),
+    ("cc-by", "creative commons attribution 1 0", "this work is licensed under a creative commons attribution 1 0 generic license"),
     ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
@@ -48,9 +55,9 @@ def _sought(phrase: str) -> str:
 
 
 def _phrase_places(rows: DataFrame) -> DataFrame:
-    """(doc_id, copy, n_words, n_base, first_word, last_word, base) of texts given as ``spaced``."""
+    """(doc_id, copy, n_words, n_base, first_word, last_word, base, own) of texts given as ``spaced``."""
     n_words = F.col("n_words")
-    counts, first, last, labels = [], [], [], []
+    counts, first, last, labels, own = [], [], [], [], []
     for phrase, label in PHRASES.items():
         sought = _sought(phrase)
         left = F.octet_length(F.replace("spaced", F.lit(sought), F.lit("")))
@@ -61,6 +68,10 @@ def _phrase_places(rows: DataFrame) -> DataFrame:
         after = _n_words(F.substring_index("spaced", sought, -1))
         last.append(F.when(has, n_words - after - len(phrase.split())))
         labels.append(F.when(has, F.lit(label)))
+        rest = F.col("spaced")
+        for name in OTHER_NAMES.get(phrase, []):
+            rest = F.replace(rest, F.lit(_sought(name)), F.lit("  "))
+        own.append(F.when(F.contains(rest, F.lit(sought)), F.lit(label)))
     return rows.withColumn("n_words", _n_words(F.col("spaced"))).select(
         "doc_id",
         "copy",
@@ -69,6 +80,7 @@ def _phrase_places(rows: DataFrame) -> DataFrame:
         F.least(*first).alias("first_word"),
         F.greatest(*last).alias("last_word"),
         F.array_compact(F.array(*labels)).alias("base"),
+        F.array_compact(F.array(*own)).alias("own"),
     )
 
 
@@ -95,7 +107,8 @@ def notice_blocks(rows: DataFrame, notices: list[tuple[str, str, str]], containm
     Blocks are the words around the notices' phrases, as many on each side as the longest notice has.  Line
     breaks and comment signs do not matter, so wrapped notices are found, and words far apart in a long text
     do not add up to one.  A notice of n distinct words
-    matches a block with at least ``containment`` * n of them.  The join is exact:
+    matches a block around its own phrase with at least ``containment`` * n of them.  Most notices share
+    nearly all words with those of other licenses, so words alone do not tell them apart.  The join is exact:
 
     * words are ordered from the rarest to the most frequent over all blocks;
     * a match must share one of the first words in that order on both sides (prefix filter);
@@ -108,30 +121,31 @@ def notice_blocks(rows: DataFrame, notices: list[tuple[str, str, str]], containm
     reach = max(len(text.split()) for _, _, text in notices)
     around = _blocks(rows, sorted({phrase for _, phrase, _ in notices}), reach)
     held = F.array_intersect(words(F.col("block")), F.array(*map(F.lit, vocabulary)))
-    blocks = stored(around.select("doc_id", "copy", held.alias("held"))).where(F.size("held") >= min(needed))
+    blocks = stored(around.select("doc_id", "copy", "phrase", held.alias("held"))).where(F.size("held") >= min(needed))
     counts = {r["word"]: r["count"] for r in blocks.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rank = {w: i + 1 for i, w in enumerate(order)}
     firsts = []
-    for i, ((label, held_words), need) in enumerate(zip(sets, needed, strict=True)):
+    for i, ((label, held_words), need, (_, phrase, _)) in enumerate(zip(sets, needed, notices, strict=True)):
         ranks = sorted(rank[w] for w in held_words)
-        firsts += [(r, at, i, label, need, ranks) for at, r in enumerate(ranks[: len(ranks) - need + 1])]
-    schema = "rank int, notice_at int, notice int, label string, need int, notice_ranks array<int>"
+        firsts += [(_sought(phrase), r, at, i, label, need, ranks) for at, r in enumerate(ranks[: len(ranks) - need + 1])]
+    schema = "phrase string, rank int, notice_at int, notice int, label string, need int, notice_ranks array<int>"
     prefixes = rows.sparkSession.createDataFrame(firsts, schema)
     ranked = blocks.select(
         "doc_id",
         "copy",
+        "phrase",
         F.array_sort(F.transform("held", lambda w: F.array_position(F.array(*map(F.lit, order)), w).cast("int"))).alias("ranks"),
     )
     starts = F.array_intersect(
-        F.slice("ranks", 1, F.size("ranks") - min(needed) + 1), F.array(*(F.lit(r) for r in sorted({first[0] for first in firsts})))
+        F.slice("ranks", 1, F.size("ranks") - min(needed) + 1), F.array(*(F.lit(r) for r in sorted({first[1] for first in firsts})))
     )
     block_at = F.array_position("ranks", F.col("rank")) - 1
     follow = F.least(F.size("ranks") - block_at, F.size("notice_ranks") - F.col("notice_at"))
     shared = F.size(F.array_intersect("ranks", "notice_ranks"))
     return (
         ranked.select("*", F.explode(starts).alias("rank"))
-        .join(prefixes, "rank")
+        .join(prefixes, ["phrase", "rank"])
         .where((F.size("ranks") >= F.col("need")) & (follow >= F.col("need")))
         .where(shared >= F.col("need"))
         .groupBy("doc_id", "copy", "label")
@@ -146,7 +160,7 @@ def license_labels(
 
     ``n_base`` counts the places of the named phrases, ``first_word`` and ``last_word``
     are the smallest and largest of them (words from 0; null if there is none) and ``base`` their
-    labels.  ``labels`` adds those of notices that a text block matches.  ``score`` is 1 with a
+    labels.  ``labels`` has those of phrases that are not part of another license's name, and of notices that a text block matches.  ``score`` is 1 with a
     phrase, else the largest share of a notice that a block holds, else 0.
 
     A null or empty text has no words and no labels.  Repeated rows and null ids stay; other columns are
@@ -168,6 +182,6 @@ def license_labels(
         "first_word",
         "last_word",
         F.array_sort(F.array_distinct("base")).alias("base"),
-        F.array_sort(F.array_union("base", F.coalesce("more", F.array()))).alias("labels"),
+        F.array_sort(F.array_union("own", F.coalesce("more", F.array()))).alias("labels"),
         F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),
     )

@@ -224,9 +224,9 @@ def test_license_phrases_and_notices(make):
         )
         more = set()
         for phrase, block in blocks_by_force(found):
-            for label, _, notice in licenses.NOTICES:
+            for label, own, notice in licenses.NOTICES:
                 sought = set(notice.split())
-                more |= {label} if len(sought & block) >= 0.8 * len(sought) - 1e-9 else set()
+                more |= {label} if own == phrase and len(sought & block) >= 0.8 * len(sought) - 1e-9 else set()
         assert (r["base"], r["labels"]) == (sorted(base), sorted(base | more))
 
 
@@ -242,6 +242,19 @@ def test_notices_are_found_as_they_are_wrapped(make):
     assert [r["score"] >= 0.8 for r in got] == [True, True, True, False]
 
 
+def test_each_notice_gets_its_own_label_only(make):
+    notices = [(label, text) for label, _, text in licenses.NOTICES] + [
+        ("gpl", "This work is licensed under the GNU General Public License, version 3."),
+        ("cc-by", "Licensed under CC BY 4.0"),
+        ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+        ("cc-by,cc-by-nc", "Text: CC BY. Pictures: licensed under CC BY-NC 4.0."),
+        ("apache", "Released under the Apache License"),
+        ("", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ]
+    got = licenses.license_labels(make((i, text) for i, (_, text) in enumerate(notices))).orderBy("doc_id").collect()
+    assert [(",".join(r["labels"]), text) for r, (_, text) in zip(got, notices, strict=True)] == notices
+
+
 def test_edited_fingerprints_use_the_next_document(make):
     rows = made_up_texts(10, 50, ["the ", "house ", "Garden ", "der ", "é", ". ", "river "], 80)
     texts = dict(rows)
