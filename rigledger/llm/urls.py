@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,7 +25,6 @@ UNWANTED = ["ads", "adult", "bet", "bets", "casino", "cheap", "escort", "gamblin
 # Common words of host names, so that joined names split well before any is seen apart.
 COMMON = ["blog", "book", "city", "data", "free", "game", "home", "life", "mail", "music", "news", "online", "photo", "shop", "sport", "store", "travel", "video", "web", "world"]
 
-MAX_WORDS = 50_000
 LONGEST_WORD = 24
 
 
@@ -71,70 +67,99 @@ def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
-def _names(host: str, path: str) -> Iterable[str]:
+def _names(host: Column, path: Column) -> Column:
     """What stands between separators, with numbers as one sign; the last part of a host says little."""
-    for part in re.split(r"[^0-9a-z\x80-\U0010ffff]+", host.rpartition(".")[0] + "/" + path.lower()):
-        if part:
-            yield "#" if part.isdigit() else part
+    both = F.concat(F.regexp_extract(host, r"(?s)^(.*)\.", 1), F.lit("/"), F.lower(path))
+    parts = F.array_remove(F.split(both, r"[^0-9a-z\x80-\x{10FFFF}]+"), "")
+    return F.transform(parts, lambda part: F.when(part.rlike(r"^\p{Nd}+$"), "#").otherwise(part))
 
 
-def _tokens(words: dict[str, int]):
-    """Column function: the segmented words of host and path."""
-    total = sum(words.values()) or 1
+def _segmented(total: int):
+    """Column function: a name split by the counts of the words that it holds."""
 
     @F.pandas_udf("array<string>")
-    def split(hosts: pd.Series, paths: pd.Series) -> pd.Series:
-        known = lru_cache(100_000)(lambda name: segment(name, words, total))
-        return pd.Series([[w for name in _names(h, p) for w in known(name)] for h, p in zip(hosts, paths, strict=True)])
+    def split(names: pd.Series, known: pd.Series) -> pd.Series:
+        return pd.Series([segment(n, {k["word"]: k["count"] for k in held}, total) for n, held in zip(names, known, strict=True)])
 
     return split
 
 
-def _counts(rows: DataFrame, most: int) -> list:
-    """Counts by the columns of ``rows``, the ``most`` frequent first."""
-    return rows.groupBy(*rows.columns).count().orderBy(F.desc("count"), *rows.columns).limit(most).collect()
+def _split_names(names: DataFrame, seen: DataFrame, listed: list[str]) -> DataFrame:
+    """(name, words) of distinct names, split by the counts of all words in ``seen`` (word, count).
 
-
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None, unwanted: list[str] | None = None, max_words: int = MAX_WORDS) -> DataFrame:
+    Listed words count as often as the most frequent one, so that joined names are split at them.
+    """
+    most = seen.agg(F.coalesce(F.max("count"), F.lit(1)).alias("most"))
+    added = names.sparkSession.createDataFrame([(w,) for w in sorted(set(listed))], "word string").crossJoin(F.broadcast(most))
+    counts = stored(seen.union(added).groupBy("word").agg(F.max("count").alias("count")))
+    total = counts.agg(F.sum("count")).first()[0]
+    starts = F.sequence(F.lit(1), F.length("name"))
+    cut = F.flatten(
+        F.transform(
+            starts,
+            lambda at: F.transform(
+                F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("name") - at + 1)),
+                lambda size: F.substring(F.col("name"), at, size),
+            ),
+        )
+    )
+    held = (
+        names.select("name", F.explode(F.array_distinct(cut)).alias("word"))
+        .join(counts, "word")
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    )
+    known = F.coalesce("known", F.array().cast("array<struct<word:string,count:bigint>>"))
+    return names.join(held, "name", "left").select("name", _segmented(total)("name", known).alias("words"))
+
+
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None, unwanted: list[str] | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) of every row of ``pages`` (``page_id``, ``url``).
 
     The longest fitting rule decides.  Other addresses are judged by their words: joined
     host and path names are split by word frequencies, counted over all pages, and a
     multinomial naive Bayes model gives the log-odds ``score`` of ``block``.  It is fitted on all
-    pages, taking those whose host has a word of ``unwanted`` as examples of ``block``.  Both word lists keep the
-    ``max_words`` most frequent words.
+    pages, taking those whose host has a word of ``unwanted`` as examples of ``block``.  All words count,
+    however rare: their statistics stay in tables, and each distinct name is split and weighed once.
 
     A null address has an empty host and path, and is allowed like any without words.  Repeated
     rows and null ids stay; other columns are ignored.
     """
     unwanted = unwanted or UNWANTED
+    marks = F.array(*map(F.lit, unwanted))
     host, path = address_parts(F.col("url"))
-    parts = stored(pages.select("page_id", host.alias("host"), path.alias("path")))
+    parts = stored(pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host.alias("host"), path.alias("path")))
     separate = F.explode(F.split(F.lower(F.concat_ws("/", "host", "path")), r"[^a-z\x80-\x{10FFFF}]+")).alias("word")
-    seen = {r["word"]: r["count"] for r in _counts(parts.select(separate).where("word <> ''"), max_words)}
-    # Listed words count as often as the most frequent ones, so that joined names are split at them.
-    most = max(seen.values(), default=1)
-    words = seen | dict.fromkeys([*unwanted, *COMMON, "#"], most)
-    rows = stored(parts.withColumn("words", _tokens(words)("host", "path")))
-    host_words = F.split("host", r"[^a-z]+")
-    split_host = F.arrays_overlap(F.array_union("words", host_words), F.array(*map(F.lit, unwanted)))
-    labelled = rows.select(split_host.alias("bad"), "words")
-    pages_by = {r["bad"]: r["count"] for r in labelled.groupBy("bad").count().collect()}
-    by_word: dict[str, dict[bool, int]] = {}
-    for r in _counts(labelled.select("bad", F.explode("words").alias("word")), 2 * max_words):
-        by_word.setdefault(r["word"], {})[r["bad"]] = r["count"]
-    sums = {bad: sum(c.get(bad, 0) for c in by_word.values()) + len(by_word) + 1 for bad in (True, False)}
-
-    def odds(n: dict[bool, int]) -> float:
-        return math.log((n.get(True, 0) + 1) / sums[True]) - math.log((n.get(False, 0) + 1) / sums[False])
-
-    weights = {word: odds(n) for word, n in by_word.items()}
-    prior = math.log((pages_by.get(True, 0) + 1) / (pages_by.get(False, 0) + 1))
-
-    @F.pandas_udf("double")
-    def score(found: pd.Series) -> pd.Series:
-        return pd.Series([prior + sum(weights.get(w, 0.0) for w in ws) for ws in found], dtype="float64")
-
-    ruled = rows.select("*", matching_rule(F.col("host"), F.col("path"), rules or RULES).alias("ruled"), score("words").alias("score"))
+    seen = parts.select(separate).where("word <> ''").groupBy("word").count()
+    places = parts.select("row", F.explode(_names(F.col("host"), F.col("path"))).alias("name"))
+    names = stored(_split_names(stored(places.select("name").distinct()), seen, [*unwanted, *COMMON, "#"]))
+
+    marked = names.where(F.arrays_overlap("words", marks)).select("name")
+    bad_rows = places.join(marked, "name").select("row").union(
+        parts.where(F.arrays_overlap(F.split("host", r"[^a-z]+"), marks)).select("row")
+    )
+    bad = stored(bad_rows.distinct().withColumn("bad", F.lit(True)))
+    n_bad, n_pages = bad.count(), parts.count()
+    prior = math.log((n_bad + 1) / (n_pages - n_bad + 1))
+
+    name_counts = places.join(bad, "row", "left").groupBy("name").agg(F.count("bad").alias("block"), F.count("*").alias("n"))
+    by_word = stored(
+        name_counts.join(names, "name")
+        .select(F.explode("words").alias("word"), "block", (F.col("n") - F.col("block")).alias("allow"))
+        .groupBy("word")
+        .agg(F.sum("block").alias("block"), F.sum("allow").alias("allow"))
+    )
+    sums = by_word.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("block", "allow"))).first()
+    block, allow = (F.log((F.col(c) + 1) / F.lit(float(sums[c] + sums["words"] + 1))) for c in ("block", "allow"))
+    # Decimal sums do not depend on the order of the rows.
+    weights = by_word.select("word", (block - allow).cast("decimal(20,12)").alias("weight"))
+    name_weights = stored(
+        names.select("name", F.explode("words").alias("word")).join(weights, "word").groupBy("name").agg(F.sum("weight").alias("weight"))
+    )
+    scores = places.join(name_weights, "name").groupBy("row").agg(F.sum("weight").cast("double").alias("sum"))
+    score = F.lit(prior) + F.coalesce("sum", F.lit(0.0))
+    ruled = parts.join(scores, "row", "left").select(
+        "*", matching_rule(F.col("host"), F.col("path"), rules or RULES).alias("ruled"), score.alias("score")
+    )
     judged = F.when(F.col("score") > 0, "block").otherwise("allow")
     return ruled.select("page_id", "host", "path", "ruled.rule", F.coalesce("ruled.verdict", judged).alias("verdict"), "score")

@@ -58,6 +58,16 @@ def test_longest_rule_wins_and_words_decide_the_rest(spark):
     assert (got[8]["host"], got[8]["path"]) == ("", "")
 
 
+def test_rare_words_count_in_large_tables(spark):
+    word = F.translate(F.lpad(F.col("id").cast("string"), 6, "0"), "0123456789", "abcdefghij")
+    many = spark.range(110_000).select("id", F.concat(F.lit("http://"), word, F.lit("."), word, F.lit("."), word, F.lit(".com/")))
+    few = ["casino.zzzzzz", "zzzzzz", "garden.yyyyyy", "yyyyyy"]
+    pages = many.union(spark.createDataFrame([(-i, f"http://{name}.com/") for i, name in enumerate(few, 1)], "id long, url string"))
+    judged = urls.judge_urls(pages.toDF("page_id", "url")).where("page_id < 0")
+    score = {r["page_id"]: r["score"] for r in judged.collect()}
+    assert score[-2] > score[-4]
+
+
 def test_joined_names_split_into_known_words():
     counts = {"cheap": 50, "pills": 40, "che": 5, "garden": 30}
     assert urls.segment("cheappills", counts, 125) == ["cheap", "pills"]
