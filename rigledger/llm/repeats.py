@@ -13,6 +13,8 @@ windows that share an anchor.
    most 2W - K bytes are range-partitioned by the leading bytes of their anchor,
    with splitters that Spark samples.  In each bucket the suffixes at one
    distance from the anchor are sorted, and equal neighbours are repeated.
+3. Where very many different runs share an anchor, their windows are counted by a
+   digest each, so that no task has to hold them together.
 """
 
 from __future__ import annotations
@@ -30,7 +32,6 @@ from rigledger.sources.storage import stored
 
 WINDOW = 400
 LARGEST_GROUP = 20_000
-PIECE = 8
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -111,28 +112,15 @@ def _leading(suffix: bytes) -> bytes:
 
 
 def _cut_blocks(texts: pd.Series, runs: pd.Series, window: int) -> pd.Series:
-    """The bytes of each run's windows, keyed by the suffix from their anchor on.
-
-    The runs of an anchor that very many different ones share come in pieces of a
-    few windows, cut at fixed distances from the anchor and keyed by all the bytes that
-    the piece's windows share.
-    """
-    out = []
+    """The bytes of each run's windows, keyed by the suffix from their anchor on."""
+    out, size = [], window // 2
     for text, found in zip(texts, runs, strict=True):
         data, blocks = text.encode(), []
         for run in found:
             start, count = run["start"], run["count"]
             block = data[start : start + count + window - 1]
-            size = window // 2
             anchor = int(_hashes(np.frombuffer(block, np.uint8), size)[: window - size + 1].argmin())
-            if not run["large"]:
-                blocks.append((_leading(block[anchor : anchor + size]), block, anchor, start))
-                continue
-            for low in range(anchor % PIECE - PIECE, count, PIECE):
-                first, last = max(0, low), min(count, low + PIECE)
-                if first < last:
-                    key = _leading(block[low + PIECE - 1 : low + window])
-                    blocks.append((key, block[first : last + window - 1], anchor - first, start + first))
+            blocks.append((_leading(block[anchor : anchor + size]), block, anchor, start))
         out.append(blocks)
     return pd.Series(out)
 
@@ -145,6 +133,19 @@ def _blocks(window: int):
     return cut
 
 
+def _windows(window: int):
+    @F.pandas_udf("array<struct<digest:binary,start:int>>")
+    def cut(texts: pd.Series, runs: pd.Series) -> pd.Series:
+        out = []
+        for text, found in zip(texts, runs, strict=True):
+            data = text.encode()
+            places = (at for run in found for at in range(run["start"], run["start"] + run["count"]))
+            out.append([(xxhash.xxh3_128_digest(data[at : at + window]), at) for at in places])
+        return pd.Series(out)
+
+    return cut
+
+
 def repeated_suffixes(blocks: list[tuple[bytes, int]], window: int) -> list[list[int]]:
     """For each (block, place of the anchor in it), the places whose ``window`` bytes another block has too.
 
@@ -250,16 +251,22 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW, largest: int
         runs.where("not alike").groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("one"))
     )
     large = kinds.groupBy("anchor").agg((F.count(F.lit(1)) > largest).alias("large"))
-    picked = (
+    picked = stored(
         kinds.join(large, "anchor")
-        .groupBy("one.doc_id", "one.copy")
-        .agg(F.collect_list(F.struct("one.start", "one.count", "large")).alias("runs"))
+        .groupBy(F.col("one.doc_id").alias("picked_id"), F.col("one.copy").alias("picked_copy"), "large")
+        .agg(F.collect_list(F.struct("one.start", "one.count")).alias("runs"))
     )
-    first_rows = texts.join(stored(picked).toDF("picked_id", "picked_copy", "runs"), _same(same_text, ["picked_id", "picked_copy"]))
-    blocks = first_rows.dropDuplicates(same_text).select(
-        *same_text, F.explode(_blocks(window)("text", "runs")).alias("b")
-    )
-    partly = _resolved(blocks.select(*same_text, "b.*"), window)
+
+    def cut(runs: DataFrame, pieces) -> DataFrame:
+        first_rows = texts.join(runs, _same(same_text, ["picked_id", "picked_copy"])).dropDuplicates(same_text)
+        return first_rows.select(*same_text, F.explode(pieces("text", "runs")).alias("b")).select(*same_text, "b.*")
+
+    partly = _resolved(cut(picked.where("not large"), _blocks(window)), window)
+    crowded = picked.where("large")
+    if not crowded.isEmpty():
+        windows = stored(cut(crowded, _windows(window)))
+        repeated = windows.groupBy("digest").count().where("count > 1").select("digest")
+        partly = partly.union(windows.join(repeated, "digest").select(*same_text, "start", F.lit(1).alias("count")))
     wholly = runs.where("alike").select(*same_text, "start", "count").union(
         runs.where("not alike")
         .join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])

@@ -142,6 +142,23 @@ def test_every_repeated_string_goes(make, largest):
     assert [(r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found] == expected
 
 
+def test_no_group_of_compared_blocks_grows_with_a_common_passage(make, monkeypatch):
+    rng = random.Random(12)
+    passage, largest, groups = "".join(rng.choice("abcdefgh ") for _ in range(60)), 10, []
+    texts = ["".join(rng.choice("ijklmnop ") for _ in range(50)) + passage + "".join(rng.choice("qrstuvwx ") for _ in range(50)) for _ in range(100)]
+    resolved = repeats._resolved
+
+    def watched(blocks, window):
+        groups.append(blocks.groupBy("key").count().agg(F.max("count")).first()[0] or 0)
+        return resolved(blocks, window)
+
+    monkeypatch.setattr(repeats, "_resolved", watched)
+    found = repeats.remove_repeated_strings(make(enumerate(texts)), 40, largest).orderBy("row.doc_id").select("found.*").collect()
+    expected = removed_by_force([t.encode() for t in texts], 40)
+    assert [(r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in found] == expected
+    assert max(groups) <= largest
+
+
 def fingerprint_by_force(text: str | None) -> int:
     found = re.findall(r"[^\x20\x09-\x0D]+", lowered(text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(found[i : i + 3]).encode(), 42) for i in range(max(1, len(found) - 2))] if found else []
