@@ -1,4 +1,4 @@
-"""Corpus jobs over the stored tables ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+"""Corpus jobs over the stored tables ``documents``, ``pages``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigledger.llm import decontamination, licenses, lines, packing, quality, repeats, simhash, spots, token_store, urls
+from rigledger.llm import decontamination, licenses, lines, nearest, packing, quality, repeats, simhash, spots, token_store, urls
 from rigledger.llm.columns import join_same_text, text_copy
 from rigledger.sources.storage import work_dir
 from rigledger.sources.tables import read_table
@@ -97,3 +97,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edited_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, and how they respond to an edit of a quarter of the text."""
     return spots.edited_fingerprints(read_table(spark, tables_dir, "documents"))
+
+
+def highest_scoring_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector the ten others with the highest inner products."""
+    vectors = nearest.scaled_vectors(read_table(spark, tables_dir, "embeddings"))
+    return nearest.highest_products(nearest.build_index(vectors), vectors.where("vec_id % 100 = 0"))
