@@ -7,9 +7,11 @@ spaces kept, so that the operators decide how to parse them.
 
 from __future__ import annotations
 
+import csv
 import os
 import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,65 +19,103 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rigledger.functions.columns import device_id_from_path
+from rigledger.sources.feeds import OTHER_COLUMN_NAMES
 
 # One record of a power log file.
 POWER_LOG_RECORD = "struct<ts:bigint,pw:string>"
 
-# Report CSV: headed, values written as they are (no trimming), quotes doubled,
-# null as an empty field.
-REPORT_CSV_OPTIONS = {
+# Headed CSV with values as they are (no trimming) and quotes doubled.  Null is an empty field and
+# an empty text is "", so both survive a round trip, as does any other text.
+CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
 }
 
-# Text interchange CSV: as above, but null is written and read as \N, so an
-# empty text and a missing value stay distinct through a round trip.
-CSV_TEXT_OPTIONS = {**REPORT_CSV_OPTIONS, "nullValue": "\\N"}
+# Quoted texts may hold line breaks.  Readers also take null for a marker text, which must
+# differ from the empty text and from all texts that an export can hold.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\0null"}
+
+
+def _column_key(name: str) -> str:
+    """What stays of a column name without case, spaces, punctuation and a unit in brackets."""
+    return re.sub(r"\([^)]*\)|[^a-z0-9]", "", name.lower())
+
+
+def csv_layouts(spark: SparkSession, path: str | list[str], columns: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The different headers of the CSV files at ``path``, each with its files.
+
+    Every header must name all ``columns``, as ``_column_key`` or ``OTHER_COLUMN_NAMES`` spell them.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+    # Only lines that hold every name can be headers; a file's first such line is its header.
+    squeezed = F.lower(F.regexp_replace("value", r"\([^)]*\)|[^A-Za-z0-9]", ""))
+    for column in columns:
+        lines = lines.where(squeezed.contains(_column_key(OTHER_COLUMN_NAMES.get(column, column))))
+    found: dict[tuple[str, ...], list[str]] = {}
+    headers = dict(lines.groupBy("file").agg(F.min_by("value", "at")).collect())
+    for file, header in headers.items():
+        names = tuple(_column_key(name) for name in next(csv.reader([header])))
+        found.setdefault(names, []).append(_as_path(file))
+    read = {_path_part(file) for file in headers}
+    others = [file for file in spark.read.text(path).inputFiles() if _path_part(file) not in read]
+    if others and not spark.read.text([_as_path(file) for file in others]).isEmpty():
+        raise ValueError(f"no header with the columns {', '.join(columns)} in {', '.join(others)}")
+    return found
+
+
+def _as_path(uri: str) -> str:
+    """A file's URI as a path that Spark takes for this very file."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, columns: list[str] | None = None, text_nulls: bool = True
+    spark: SparkSession, path: str | list[str], columns: list[str] | None = None, optional: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Headed CSV files as all-string columns.
+    """Headed CSV files as all-string columns, each file read by its own header.
 
-    Columns are named by the header.  With ``columns`` exactly those are returned, in that
-    order whatever theirs in the file, and null where the header lacks one.  Quoted
-    texts may hold line breaks, so a file is read by one task.  With
-    ``text_nulls`` null is the \\N marker and an empty field is an empty
-    text; otherwise an empty field is null.
+    With ``columns`` exactly those are returned, in that order whatever theirs in the
+    files.  Case, spaces and a unit in brackets don't matter in a header, and
+    ``OTHER_COLUMN_NAMES`` lists further names.  A column that a file lacks is an error, or null if it is one
+    of ``optional``.  An empty field is null, a quoted empty one an empty text.  Quoted texts may hold
+    line breaks, so a file is read by one task.
     """
-    reader = spark.read.options(**(CSV_TEXT_OPTIONS if text_nulls else REPORT_CSV_OPTIONS))
-    rows = reader.option("multiLine", "true").csv(path)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if columns is None:
-        return rows
-    return rows.select(*(F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c) for c in columns))
+        return reader.csv(path)
+    parts = []
+    for names, files in csv_layouts(spark, path, [c for c in columns if c not in optional]).items():
+        rows = reader.schema(", ".join(f"_c{i} string" for i in range(len(names)))).csv(files)
+        keys = {c: [_column_key(c), OTHER_COLUMN_NAMES.get(c, "")] for c in columns}
+        places = {c: next((names.index(k) for k in keys[c] if k in names), None) for c in columns}
+        missing = [c for c, place in places.items() if place is None and c not in optional]
+        if missing:
+            raise ValueError(f"no column {', '.join(missing)} in {files[0]}")
+        parts.append(
+            rows.select(*(F.lit(None).cast("string").alias(c) if at is None else F.col(f"_c{at}").alias(c) for c, at in places.items()))
+        )
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Headed CSV files read with a declared schema (dates as 'yyyy-MM-dd')."""
-    return spark.read.options(**REPORT_CSV_OPTIONS).option("dateFormat", "yyyy-MM-dd").schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("dateFormat", "yyyy-MM-dd").schema(schema).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, text_nulls: bool = False) -> None:
-    """Headed CSV, replacing whatever the target folder held; one part file per partition.
-
-    Reports write null as an empty field; with ``text_nulls`` null is \\N so
-    that text round-trips exactly.
-    """
-    options = CSV_TEXT_OPTIONS if text_nulls else REPORT_CSV_OPTIONS
-    df.write.mode("overwrite").options(**options).option("dateFormat", "yyyy-MM-dd").csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headed CSV, replacing whatever the target folder held; one part file per partition."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
-def write_single_csv(df: DataFrame, path: str, text_nulls: bool = False) -> None:
+def write_single_csv(df: DataFrame, path: str) -> None:
     """Exactly one headed CSV part file, replacing whatever the target folder held.
 
     The computation before the write stays parallel; only the final write
     runs as one task (a shuffle into one partition, not ``coalesce(1)``,
     which would also serialise the stages before it).
     """
-    write_csv(df.repartition(1), path, text_nulls)
+    write_csv(df.repartition(1), path)
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:

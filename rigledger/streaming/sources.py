@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigledger.sources.files import CSV_TEXT_OPTIONS, parse_power_log_files
+from rigledger.sources.files import CSV_READ_OPTIONS, parse_power_log_files
 from rigledger.sources.feeds import PAYOUT_COLUMNS
 
 # Files that land late are still new files; never skip them for their age.
@@ -37,8 +37,9 @@ def power_log_stream(
 def payout_export_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of payout export rows, all columns text, from CSV files landing below ``landing_root``."""
     reader = (
-        spark.readStream.options(**CSV_TEXT_OPTIONS)
+        spark.readStream.options(**CSV_READ_OPTIONS)
         .schema(", ".join(f"`{c}` string" for c in PAYOUT_COLUMNS))
+        .option("enforceSchema", "false")  # a header in another order is an error
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
     )

@@ -45,8 +45,30 @@ def test_equal_splits_take_the_smaller_threshold(spark):
 
 def test_csv_columns_go_by_name_and_keep_line_breaks(spark, scratch_dir):
     path = os.path.join(scratch_dir, "export")
-    files.write_csv(spark.createDataFrame([("x\ny", "1", None)], "b string, a string, c string"), path, text_nulls=True)
-    assert [tuple(r) for r in files.read_csv_text(spark, path, ["a", "b", "d"]).collect()] == [("1", "x\ny", None)]
+    files.write_csv(spark.createDataFrame([("x\ny", "1", None)], "b string, a string, c string"), path)
+    found = files.read_csv_text(spark, path, ["a", "b", "d"], optional=("d",))
+    assert [tuple(r) for r in found.collect()] == [("1", "x\ny", None)]
+    with pytest.raises(ValueError, match="column"):
+        files.read_csv_text(spark, path, ["a", "b", "d"])
+
+
+def test_exports_are_read_by_their_own_headers(spark, scratch_dir):
+    """Made-up wallet exports: other names, another order of columns, and a folder and file name that must be escaped."""
+    folder = os.path.join(scratch_dir, "a b[1]")
+    os.makedirs(folder)
+    for name, text in {
+        "one.csv": 'Confirmed,Date,Amount (QRV),ID,RIG_ID\ntrue,2021,1.5,t1,\n',
+        "two {x}%20.csv": 'rig_id,"ID",AMOUNT,Extra,date,confirmed\r\n"",t2,\\N,e,"20\n22",false\r\n',
+        "empty.csv": "",
+    }.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    found = files.read_csv_text(spark, scratch_dir + "/a b*", ["tx_id", "confirmed", "date", "amount", "rig_id"])
+    assert {tuple(r) for r in found.collect()} == {("t1", "true", "2021", "1.5", None), ("t2", "false", "20\n22", "\\N", "")}
+    with open(os.path.join(folder, "three.csv"), "w") as f:
+        f.write("Confirmed,Date\ntrue,2021\n")
+    with pytest.raises(ValueError, match="three"):
+        files.read_csv_text(spark, scratch_dir + "/a b*", ["tx_id", "confirmed"])
 
 
 def test_empty_logs_have_no_records(spark, scratch_dir):

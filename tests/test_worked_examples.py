@@ -241,12 +241,12 @@ def test_single_csv_sink_replaces_folder_and_repeats_identically(spark, scratch_
 
 
 def test_text_csv_round_trip_keeps_empty_null_spaces_and_quotes(spark, scratch_dir):
-    rows = [("a", "", None, " padded ", '"36,633.81"')]
+    rows = [("a", "", None, " padded ", '"36,633.81"'), ("\\N", "x\r\ny", "\\", None, ""), ("#", "null", '"', "a\n\n", " ")]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
     path = os.path.join(scratch_dir, "t")
-    files.write_csv(df, path, text_nulls=True)
+    files.write_csv(df, path)
     back = files.read_csv_text(spark, path, df.columns).collect()
-    assert [tuple(r) for r in back] == rows
+    assert {tuple(r) for r in back} == set(rows)
 
 
 def test_report_in_a_local_zone_moves_the_late_reading(example):
