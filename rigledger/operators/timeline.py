@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 from rigledger.functions.columns import (
     MILLIS_PER_DAY,
     MILLIS_PER_HOUR,
+    dated_millis,
     device_id_from_path,
+    iso_instant,
     to_number,
 )
+from rigledger.operators.ordered import with_last_before
 
 
 def with_next_ts(points: DataFrame, bucket_ms: int = MILLIS_PER_HOUR) -> DataFrame:
@@ -129,3 +132,19 @@ def device_daily_uptime(
         "*",
         (F.col("covered_hours") / F.lit(24.0)).alias("uptime_share"),
     )
+
+
+def payout_last_reading(payouts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every distinct payout with the last readable power of its rig at or before the payout, however old.
+
+    Of readings at one time the one with more watts counts.  Payouts without such a reading stay.
+    """
+    paid = payouts.distinct().withColumn("paid_at", iso_instant("date", allow_space=True))
+    paid = paid.select("tx_id", "date", "amount", "rig_id", "paid_at", F.unix_millis("paid_at").alias("ts"))
+    watts = to_number("pw")
+    power = readings.where((watts >= 0) & (watts < float("inf"))).select(
+        device_id_from_path("log_file").alias("rig_id"), dated_millis("ts").alias("ts"), watts.alias("watts")
+    )
+    return with_last_before(paid, power, "rig_id", "ts").select(
+        "tx_id", "date", "amount", "rig_id", "paid_at", F.timestamp_millis("last.ts").alias("reading_at"), F.col("last.watts").alias("watts")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigledger.operators import approx, graph, models, timeline
+from rigledger.operators import approx, dispatch, graph, journeys, levels, models, timeline
 from rigledger.sources.tables import read_table
 
 
@@ -70,3 +70,24 @@ def daily_payout_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_daily_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.device_daily_uptime(_readings(spark, tables_dir))
+
+
+def payout_last_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each payout's rig was doing when it was paid."""
+    return timeline.payout_last_reading(read_table(spark, tables_dir, "payouts"), _readings(spark, tables_dir))
+
+
+def device_energy_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of steady daily energy per device, to date hardware changes and slow failures."""
+    return levels.device_energy_levels(_readings(spark, tables_dir))
+
+
+def site_rigs_under_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rigs each site should run under its power limit."""
+    payouts, sites = (read_table(spark, tables_dir, name) for name in ("payouts", "device_sites"))
+    return dispatch.site_rigs_under_limit(_readings(spark, tables_dir), payouts, sites)
+
+
+def view_to_purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each view event led: to a click, and from there to a purchase."""
+    return journeys.view_to_purchase_paths(read_table(spark, tables_dir, "events"))
