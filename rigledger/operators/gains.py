@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rigledger.functions.columns import iso_instant, to_decimal, to_number
+from rigledger.operators.accounts import mined_payouts_to_ledger
 from rigledger.operators.ordered import in_ranges, with_last_before, with_running
 
 # Coins and money are added exactly: 20 digits before the point and 16 after it.
@@ -70,11 +71,10 @@ def first_in_first_out(trades: DataFrame) -> DataFrame:
     return both.select(*trades.columns, "covered", basis.alias("basis"))
 
 
-def fills_fifo_gains(fills: DataFrame) -> DataFrame:
-    """Covered coins, their cost and the gain of every sale among exchange fills, in the product's quote currency.
+def _exchange_trades(fills: DataFrame) -> DataFrame:
+    """Usable fills as trades of their product; repeated fills (same trade id and product) count once.
 
-    Portfolios are pooled.  Repeated fills (same trade id and product) count once; fills whose time,
-    size or total can't be read, or whose size isn't above 0, are left out.
+    Fills whose time, size or total can't be read, or whose size isn't above 0, are left out.
     """
     trades = fills.dropDuplicates(["trade_id", "product"]).select(
         F.col("product").alias("asset"),
@@ -85,15 +85,56 @@ def fills_fifo_gains(fills: DataFrame) -> DataFrame:
         F.abs(_amount("total")).alias("value"),
         "side",
     )
-    usable = trades.where("side in ('BUY', 'SELL') and at is not null and size > 0 and value is not null").drop("side")
-    size, covered, proceeds = (F.col(c).cast("double") for c in ("size", "covered", "value"))
-    return first_in_first_out(usable).select(
+    return trades.where("side in ('BUY', 'SELL') and at is not null and size > 0 and value is not null").drop("side")
+
+
+def _gain() -> Column:
+    """Proceeds of the covered part of a sale, less its cost."""
+    size, covered, value = (F.col(c).cast("double") for c in ("size", "covered", "value"))
+    return value * covered / size - F.col("basis")
+
+
+def fills_fifo_gains(fills: DataFrame) -> DataFrame:
+    """Covered coins, their cost and the gain of every sale among exchange fills, in the product's quote currency.
+
+    Portfolios are pooled.
+    """
+    return first_in_first_out(_exchange_trades(fills)).select(
         F.col("id").cast("bigint").alias("trade_id"),
         F.col("asset").alias("product"),
         F.col("at").alias("sold_at"),
-        size.alias("size"),
-        covered.alias("covered_size"),
+        F.col("size").cast("double").alias("size"),
+        F.col("covered").cast("double").alias("covered_size"),
         F.col("basis").alias("cost_basis"),
-        proceeds.alias("proceeds"),
-        (proceeds * covered / size - F.col("basis")).alias("gain"),
+        F.col("value").cast("double").alias("proceeds"),
+        _gain().alias("gain"),
+    )
+
+
+def yearly_tax_report(fills: DataFrame, payouts: DataFrame, prices: DataFrame, currency: str = "USD") -> DataFrame:
+    """Mining income, and sales with their cost and gain, per UTC year and coin.
+
+    Mined coins are lots that cost what they were worth when they were received; payouts without a price, or without
+    an amount above 0, are none.  Only products quoted in ``currency`` count.  Mined lots come before trades of the same time.
+    """
+    quoted = _exchange_trades(fills).where(F.col("asset").endswith(f"-{currency}"))
+    trades = quoted.withColumn("asset", F.lower(F.expr(f"left(asset, length(asset) - {len(currency) + 1})")))
+    entries = mined_payouts_to_ledger(payouts, prices).where("price_per_coin is not null and amount > 0")
+    lots = entries.groupBy(F.col("coin").alias("asset"), F.timestamp_seconds("unix").alias("at")).agg(
+        F.lit(-1).cast("long").alias("id"),
+        F.lit(True).alias("buys"),
+        F.sum(F.col("amount").cast(AMOUNT)).cast(AMOUNT).alias("size"),
+        F.sum((F.col("amount") * F.col("price_per_coin")).cast(AMOUNT)).cast(AMOUNT).alias("value"),
+    )
+    key = [F.year(F.date_from_unix_date(F.floor(F.unix_seconds("at") / 86_400).cast("int"))).alias("year"), F.col("asset").alias("coin")]
+    mined = lots.groupBy(*key).agg(F.sum("size").alias("mined_coins"), F.sum("value").alias("mined_income"))
+    sold = first_in_first_out(trades.unionByName(lots)).groupBy(*key).agg(
+        F.sum("size").alias("sold_coins"),
+        F.sum("value").alias("proceeds"),
+        F.sum("covered").alias("covered_coins"),
+        F.sum("basis").alias("cost_basis"),
+        F.sum(_gain()).alias("gain"),
     )
+    sums = [c for c in [*mined.columns, *sold.columns] if c not in ("year", "coin")]
+    both = mined.join(sold, ["year", "coin"], "full")
+    return both.select("year", "coin", *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in sums))

@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import pytest
 
-from rigledger.operators.gains import fills_fifo_gains
+from rigledger.operators.gains import fills_fifo_gains, yearly_tax_report
 
 SCHEMA = "trade_id long, product string, side string, created_at string, size string, total string, portfolio string"
 
@@ -80,3 +80,22 @@ def test_later_purchases_never_make_up_for_uncovered_sales(spark):
 @pytest.mark.parametrize("copy", ["sf0.01", "odd"])
 def test_stored_fills_match_a_queue_of_lots(spark, data_root, copy):
     assert check(spark.read.parquet(os.path.join(data_root, copy, "fills.parquet")))
+
+
+def test_mined_coins_are_lots_of_the_tax_report(spark):
+    """Two coins mined at 3 USD and one bought for 5; 2.5 sold for 25 next year, then 10 of which 0.5 are covered."""
+    payouts = [("t", "true", "2021-05-01T10:00:00", "Mined", "pool", "a", n, "ABC", "r") for n in ("1.5", "0.5", "-1", "x")]
+    names = "tx_id confirmed date type label address amount asset rig_id".split()
+    prices = spark.createDataFrame([("2021-05-01 00:00:00 UTC", "3", "", "")], "snapped_at string, price string, market_cap string, total_volume string")
+    fills = [(1, "ABC-USD", "BUY", "2021-05-01T00:00:00Z", "1", "-5"), (2, "ABC-USD", "SELL", "2022-01-01T00:00:00Z", "2.5", "25")]
+    fills += [(3, "ABC-USD", "SELL", "2022-02-01T00:00:00Z", "10", "100"), (4, "ABC-XYZ", "BUY", "2021-05-01T00:00:00Z", "9", "-9")]
+    found = yearly_tax_report(
+        spark.createDataFrame([(*f, "p") for f in fills], SCHEMA),
+        spark.createDataFrame(payouts, ", ".join(f"{n} string" for n in names)).replace("ABC", "QRV", ["asset"]),
+        prices,
+    )
+    assert {tuple(r) for r in found.collect()} == {(2021, "qrv", 2.0, 6.0, 0.0, 0.0, 0.0, 0.0, 0.0), (2022, "abc", 0.0, 0.0, 12.5, 125.0, 1.0, 5.0, 5.0)}
+    same_coin = spark.createDataFrame([(*f, "p") for f in fills], SCHEMA).replace({"ABC-USD": "QRV-USD"}, subset=["product"])
+    payouts = spark.createDataFrame(payouts, ", ".join(f"{n} string" for n in names)).replace("ABC", "QRV", ["asset"])
+    report = {r.year: tuple(r)[1:] for r in yearly_tax_report(same_coin, payouts, prices).collect()}
+    assert report == {2021: ("qrv", 2.0, 6.0, 0.0, 0.0, 0.0, 0.0, 0.0), 2022: ("qrv", 0.0, 0.0, 12.5, 125.0, 3.0, 11.0, 19.0)}
