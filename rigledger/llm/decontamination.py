@@ -71,13 +71,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (``item_id``, ``text``) has too; an item of fewer words counts as a whole, and one
     without words never.  ``item_ids`` are the items found, as sorted text; an item
     without an id hits words but is not named.  ``copy`` is a checksum of the text.
-    A null text has no words.  Other columns are ignored.
+    A null text has no words, and an empty table gives an empty result.  Other columns are ignored.
 
     Both sides are reduced to winnowed fingerprints first, whose match makes a document a
     candidate.  Only candidates are read again and extended to all shared windows.
     """
-    lowered = words(F.lower("text")).alias("lowered")
-    items = benchmark.select(F.col("item_id").cast("string"), words(ascii_lower(F.col("text"))).alias("words"), lowered)
+    items = benchmark.select(F.col("item_id").cast("string"), words(ascii_lower(F.col("text"))).alias("words"))
     items = stored(items.where(F.size("words") > 0).distinct())
     size = F.size("words")
     short = sorted(r[0] for r in items.where(size < WINDOW_WORDS).select(size).distinct().collect())
@@ -88,15 +87,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .distinct()
     )
     short_marks = [F.transform(_sequences(n), lambda s: s["h1"]) for n in short]
-    # Marks are taken in full lower case, which is cheaper for all documents and misses no match.
     marks = (
-        _grams(items.select(F.col("lowered").alias("words")))
+        _grams(items.select("words"))
         .select(F.explode(F.when(size >= WINDOW_WORDS, F.col("marks")).otherwise(F.array(F.xxhash64("words")))).alias("mark"))
         .distinct()
         .withColumn("known", F.lit(True))
     )
     texts = docs.select("doc_id", text_copy(F.col("text")).alias("copy"), "text")
-    split = texts.select("doc_id", "copy", words(F.lower("text")).alias("words"))
+    split = texts.select("doc_id", "copy", words(ascii_lower(F.col("text"))).alias("words"))
     marked = _grams(split).withColumn("marks", F.concat("marks", *short_marks)) if short else _grams(split)
     sizes = stored(
         marked.select("doc_id", "copy", size.alias("n_words"), F.explode_outer("marks").alias("mark"))

@@ -79,10 +79,9 @@ def with_next_document(docs: DataFrame, use: Callable[[str, str], tuple], column
     splits = keys.agg(F.percentile_approx("key", [i / n for i in range(1, n)] or [0.5], 10_000)).first()[0] or []
     bucket = F.size(F.filter(F.array(*map(F.lit, sorted(set(splits)))), lambda s: s <= key)) if splits else F.lit(0)
     firsts = sorted((r["bucket"], r["first"]) for r in docs.select(bucket.alias("bucket"), key.alias("key")).groupBy("bucket").agg(F.min("key").alias("first")).collect())
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    guard = F.lit(None).cast("int")
-    for first, last_bucket in before.items():
-        guard = F.when(key == first, last_bucket).otherwise(guard)
+    # The first documents of each range also go to the range before it, the first range coming after the last.
+    before = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]
+    borders = F.broadcast(spark.createDataFrame(before, "first long, guard int"))
     kind = dict(docs.dtypes)["doc_id"]
     names = [c.split()[0] for c in columns.split(", ")]
 
@@ -99,9 +98,10 @@ def with_next_document(docs: DataFrame, use: Callable[[str, str], tuple], column
                 out = []
 
     schema = pa.schema([("doc_id", pa.int64()), *((n, _ARROW[c.split()[1]]) for n, c in zip(names, columns.split(", "), strict=True))])
-    places = F.array(F.struct(bucket.cast("int").alias("bucket"), F.lit(False).alias("guard")), F.struct(guard.alias("bucket"), F.lit(True).alias("guard")))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.explode(F.filter(places, lambda p: p["bucket"].isNotNull())).alias("p"))
-    dealt = rows.select("p.bucket", "p.guard", F.col("doc_id").cast("long"), "text").repartition(n, "bucket")
+    places = F.array(F.struct(bucket.cast("int").alias("bucket"), F.lit(False).alias("guard")), F.struct(F.col("guard").alias("bucket"), F.lit(True).alias("guard")))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(borders, key == F.col("first"), "left")
+    rows = texts.select("doc_id", "text", F.explode(F.filter(places, lambda p: p["bucket"].isNotNull())).alias("p"))
+    dealt = rows.select("p.bucket", "p.guard", F.col("doc_id").cast("long"), "text").repartitionById(n, "bucket")
     return dealt.sortWithinPartitions("bucket", "guard", "doc_id", "text").mapInArrow(pair, f"doc_id long, {columns}").withColumn("doc_id", F.col("doc_id").cast(kind))
 
 

@@ -287,6 +287,26 @@ def test_edited_fingerprints_use_the_next_document(make):
         assert r["near_edited"] == pytest.approx(len(one & two) / len(one | two) if one | two else 1.0)
 
 
+def test_greek_capitals_are_compared_as_they_stand(spark, make):
+    """Only A-Z change case: a sigma must not depend on what follows it."""
+    item = [f"ΛΟΓΟΣ{chr(913 + i)}Σ" for i in range(11)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert decontamination.benchmark_hits(make([(1, ".".join(item))]), benchmark).first()["n_hit"] == 11
+
+
+def test_next_documents_are_found_with_many_partitions(spark, make):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3000")
+    try:
+        rows = spots.with_next_document(make([(i, str(i)) for i in range(4000)]), lambda a, b: (f"{a},{b}",), "pair string").select("pair")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert "MapInArrow" in plan
+    rows = spots.with_next_document(make([(i, str(i)) for i in range(400)]), lambda a, b: (f"{a},{b}",), "pair string")
+    assert {r["pair"] for r in rows.collect()} == {f"{i},{(i + 1) % 400}" for i in range(400)}
+
+
 def test_empty_tables_give_empty_results(spark, make):
     empty = make([]).where("false")
     benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
