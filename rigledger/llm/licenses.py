@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigledger.llm.columns import GAP, join_same_text, text_copy, words
+from rigledger.llm.columns import GAP, join_same_text, text_copy
 from rigledger.sources.storage import stored
 
 # Phrases that name a license, and its label.
@@ -18,26 +20,26 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Longer names of other licenses that hold a phrase.
-OTHER_NAMES = {"cc by": ["cc by nc"]}
-
-# Customary notices: label of the license, the phrase that tells it from other licenses, and the text.
+# Customary notices: label of the license, the text, words that it must not lack, and words that show another license.
 NOTICES = [
-    ("gpl", "gnu general public license", "this work is licensed under the gnu general public license version 3"),
-    ("gpl", "gnu general public license", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("lgpl", "lesser general public license", "licensed under the gnu lesser general public license"),
-    ("apache", "apache license", "licensed under the apache license version 2 0"),
-    ("mit", "mit license", "released under the mit license"),
-    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl", "mozilla public license", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "creative commons attribution 4 0", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by", "creative commons attribution 3 0", "this work is licensed under a creative commons attribution 3 0 unported license"),
-    ("cc-by", "creative commons attribution 2 5", "this work is licensed under a creative commons attribution 2 5 generic license"),
-    ("cc-by", "creative commons attribution 2 0", "this work is licensed under a creative commons attribution 2 0 generic license"),
-    ("cc-by", "creative commons attribution 1 0", "this work is licensed under a creative commons attribution 1 0 generic license"),
-    ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
-    ("all-rights-reserved", "all rights reserved", "all rights reserved"),
+    ("gpl", "this work is licensed under the gnu general public license version 3", "general", "lesser affero"),
+    (
+        "gpl",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
+        "general",
+        "lesser affero",
+    ),
+    ("lgpl", "licensed under the gnu lesser general public license", "lesser", ""),
+    ("apache", "licensed under the apache license version 2 0", "apache", ""),
+    ("mit", "released under the mit license", "mit", ""),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "", ""),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "", ""),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla", ""),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "attribution", "noncommercial"),
+    ("cc-by", "this work is licensed under a creative commons attribution 3 0 unported license", "attribution", "noncommercial"),
+    ("cc-by", "this work is licensed under a creative commons attribution 2 0 generic license", "attribution", "noncommercial"),
+    ("cc-by-nc", "licensed under cc by nc 4 0", "nc", ""),
+    ("all-rights-reserved", "all rights reserved", "", ""),
 ]
 CONTAINMENT = 0.8
 
@@ -55,9 +57,9 @@ def _sought(phrase: str) -> str:
 
 
 def _phrase_places(rows: DataFrame) -> DataFrame:
-    """(doc_id, copy, n_words, n_base, first_word, last_word, base, own) of texts given as ``spaced``."""
+    """(doc_id, copy, n_words, n_base, first_word, last_word, base) of texts given as ``spaced``."""
     n_words = F.col("n_words")
-    counts, first, last, labels, own = [], [], [], [], []
+    counts, first, last, labels = [], [], [], []
     for phrase, label in PHRASES.items():
         sought = _sought(phrase)
         left = F.octet_length(F.replace("spaced", F.lit(sought), F.lit("")))
@@ -68,10 +70,6 @@ def _phrase_places(rows: DataFrame) -> DataFrame:
         after = _n_words(F.substring_index("spaced", sought, -1))
         last.append(F.when(has, n_words - after - len(phrase.split())))
         labels.append(F.when(has, F.lit(label)))
-        rest = F.col("spaced")
-        for name in OTHER_NAMES.get(phrase, []):
-            rest = F.replace(rest, F.lit(_sought(name)), F.lit("  "))
-        own.append(F.when(F.contains(rest, F.lit(sought)), F.lit(label)))
     return rows.withColumn("n_words", _n_words(F.col("spaced"))).select(
         "doc_id",
         "copy",
@@ -80,91 +78,70 @@ def _phrase_places(rows: DataFrame) -> DataFrame:
         F.least(*first).alias("first_word"),
         F.greatest(*last).alias("last_word"),
         F.array_compact(F.array(*labels)).alias("base"),
-        F.array_compact(F.array(*own)).alias("own"),
     )
 
 
-def _blocks(rows: DataFrame, phrases: list[str], reach: int) -> DataFrame:
-    """(doc_id, copy, phrase, block): each place of a phrase in ``spaced``, with up to ``reach`` words on both sides.
-
-    A block ends at the next place of the same phrase.
-    """
-    held = F.array_compact(F.array(*(F.when(F.contains("spaced", F.lit(p)), F.lit(p)) for p in map(_sought, phrases))))
-    pieces = rows.select("doc_id", "copy", "spaced", F.explode(held).alias("phrase")).select(
-        "doc_id", "copy", "phrase", F.split("spaced", F.col("phrase")).alias("pieces")
-    )
-    n = F.size("pieces") - 1
-    sides = F.arrays_zip(F.slice("pieces", 1, n).alias("before"), F.slice("pieces", 2, n).alias("after"))
-    before, after = F.substring_index("side.before", "  ", -reach), F.substring_index("side.after", "  ", reach)
-    return pieces.select("doc_id", "copy", "phrase", F.explode(sides).alias("side")).select(
-        "doc_id", "copy", "phrase", F.concat(before, "phrase", after).alias("block")
-    )
+def _word_list(words: str | list[str]) -> Column:
+    return F.array(*map(F.lit, words.split() if isinstance(words, str) else words)).cast("array<string>")
 
 
-def notice_blocks(rows: DataFrame, notices: list[tuple[str, str, str]], containment: float) -> DataFrame:
-    """(doc_id, copy, label, containment): every text block that holds enough of a notice's words.
+def notice_blocks(rows: DataFrame, notices: list[tuple[str, str, str, str]], containment: float) -> DataFrame:
+    """(doc_id, copy, label, containment): every notice that some block of a text holds enough words of.
 
-    Blocks are the words around the notices' phrases, as many on each side as the longest notice has.  Line
-    breaks and comment signs do not matter, so wrapped notices are found, and words far apart in a long text
-    do not add up to one.  A notice of n distinct words
-    matches a block around its own phrase with at least ``containment`` * n of them.  Most notices share
-    nearly all words with those of other licenses, so words alone do not tell them apart.  The join is exact:
+    A block is any run of a text's words that is as long as the notice divided by ``containment``, so line breaks and
+    comment signs do not matter, and words far apart do not add up to a notice.  A notice of n distinct words matches
+    a block with at least ``containment`` * n of them, if those it must not lack are there and those of another license are
+    not.  The join is exact:
 
-    * words are ordered from the rarest to the most frequent over all blocks;
-    * a match must share one of the first words in that order on both sides (prefix filter);
-    * the block must have enough of the notices' words at all (length filter);
-    * enough words must follow the first shared one on both sides (positional filter).
+    * a notice's words are ordered from the rarest to the most frequent over all texts;
+    * a matching block holds one of the first words in that order, those that may not all be missing (prefix filter);
+    * texts with fewer words than a match needs are left out (length filter);
+    * only blocks around the places of such a word are compared (positional filter).
     """
-    sets = [(label, sorted(set(text.split()))) for label, _, text in notices]
-    needed = [math.ceil(round(containment * len(s), 9)) for _, s in sets]
-    vocabulary = sorted({w for _, s in sets for w in s})
-    reach = max(len(text.split()) for _, _, text in notices)
-    around = _blocks(rows, sorted({phrase for _, phrase, _ in notices}), reach)
-    held = F.array_intersect(words(F.col("block")), F.array(*map(F.lit, vocabulary)))
-    blocks = stored(around.select("doc_id", "copy", "phrase", held.alias("held"))).where(F.size("held") >= min(needed))
-    counts = {r["word"]: r["count"] for r in blocks.select(F.explode("held").alias("word")).groupBy("word").count().collect()}
-    order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
-    rank = {w: i + 1 for i, w in enumerate(order)}
-    firsts = []
-    for i, ((label, held_words), need, (_, phrase, _)) in enumerate(zip(sets, needed, notices, strict=True)):
-        ranks = sorted(rank[w] for w in held_words)
-        firsts += [(_sought(phrase), r, at, i, label, need, ranks) for at, r in enumerate(ranks[: len(ranks) - need + 1])]
-    schema = "phrase string, rank int, notice_at int, notice int, label string, need int, notice_ranks array<int>"
-    prefixes = rows.sparkSession.createDataFrame(firsts, schema)
-    ranked = blocks.select(
-        "doc_id",
-        "copy",
-        "phrase",
-        F.array_sort(F.transform("held", lambda w: F.array_position(F.array(*map(F.lit, order)), w).cast("int"))).alias("ranks"),
-    )
-    starts = F.array_intersect(
-        F.slice("ranks", 1, F.size("ranks") - min(needed) + 1), F.array(*(F.lit(r) for r in sorted({first[1] for first in firsts})))
-    )
-    block_at = F.array_position("ranks", F.col("rank")) - 1
-    follow = F.least(F.size("ranks") - block_at, F.size("notice_ranks") - F.col("notice_at"))
-    shared = F.size(F.array_intersect("ranks", "notice_ranks"))
-    return (
-        ranked.select("*", F.explode(starts).alias("rank"))
-        .join(prefixes, ["phrase", "rank"])
-        .where((F.size("ranks") >= F.col("need")) & (follow >= F.col("need")))
-        .where(shared >= F.col("need"))
-        .groupBy("doc_id", "copy", "label")
-        .agg(F.max(shared / F.size("notice_ranks")).alias("containment"))
+    sets = [sorted(set(text.split())) for _, text, _, _ in notices]
+    vocabulary = sorted({w for held in sets for w in held})
+    held = [F.count_if(F.contains("spaced", F.lit(f" {w} "))).alias(w) for w in vocabulary]
+    counts = rows.agg(*held).first().asDict()
+    wanted, hits = [], []
+    for number, ((label, text, must, other), words_of) in enumerate(zip(notices, sets, strict=True)):
+        need = math.ceil(round(containment * len(words_of), 9))
+        order = sorted(words_of, key=lambda w: (counts[w], w))
+        # A word that must be there is as good as all of the first ones.
+        first = [min(must.split(), key=order.index)] if must else order[: len(order) - need + 1]
+        length = math.ceil(round(len(text.split()) / containment, 9))
+        wanted.append((number, label, words_of, first, must.split(), other.split(), need, length))
+        hits.append(F.when(reduce(or_, (F.contains("spaced", F.lit(f" {w} ")) for w in first)), F.lit(number)))
+    schema = "notice int, label string, held array<string>, first array<string>, must array<string>, other array<string>, need int, length int"
+    table = F.broadcast(rows.sparkSession.createDataFrame(wanted, schema))
+    near = rows.select("doc_id", "copy", F.array_remove(F.split("spaced", " +"), "").alias("words"), F.explode(F.array_compact(F.array(*hits))).alias("notice"))
+    near = near.join(table, "notice").where(F.size("words") >= F.col("need"))
+    places = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains("first", w), i)), lambda i: i.isNotNull())
+    starts = F.array_distinct(
+        F.flatten(F.transform(places, lambda i: F.sequence(F.greatest(i - F.col("length") + 1, F.lit(0)), i)))
     )
 
+    def share(start: Column) -> Column:
+        block = F.slice("words", start + 1, F.col("length"))
+        shared = F.size(F.array_intersect("held", block))
+        right = (F.size(F.array_except("must", block)) == 0) & ~F.arrays_overlap("other", block)
+        return F.when((shared >= F.col("need")) & right, shared / F.size("held"))
+
+    best = near.select("doc_id", "copy", "label", F.array_max(F.transform(starts, share)).alias("containment"))
+    return best.where("containment is not null").groupBy("doc_id", "copy", "label").agg(F.max("containment").alias("containment"))
+
 
 def license_labels(
-    docs: DataFrame, notices: list[tuple[str, str, str]] | None = None, containment: float = CONTAINMENT
+    docs: DataFrame, notices: list[tuple[str, str, str, str]] | None = None, containment: float = CONTAINMENT
 ) -> DataFrame:
     """License labels of every row: (doc_id, n_words, n_base, first_word, last_word, base, labels, score).
 
     ``n_base`` counts the places of the named phrases, ``first_word`` and ``last_word``
     are the smallest and largest of them (words from 0; null if there is none) and ``base`` their
-    labels.  ``labels`` has those of phrases that are not part of another license's name, and of notices that a text block matches.  ``score`` is 1 with a
+    labels.  ``labels`` has those and the labels of notices that a text block matches.  ``score`` is 1 with a
     phrase, else the largest share of a notice that a block holds, else 0.
 
     A null or empty text has no words and no labels.  Repeated rows and null ids stay; other columns are
-    ignored.
+    ignored.  An empty table gives an empty result.
     """
     lowered = F.lower(F.coalesce("text", F.lit("")))  # the sought words are ASCII
     rows = docs.select("doc_id", text_copy(F.col("text")).alias("copy"), lowered.alias("lowered"))
@@ -182,6 +159,6 @@ def license_labels(
         "first_word",
         "last_word",
         F.array_sort(F.array_distinct("base")).alias("base"),
-        F.array_sort(F.array_union("own", F.coalesce("more", F.array()))).alias("labels"),
+        F.array_sort(F.array_union("base", F.coalesce("more", F.array()))).alias("labels"),
         F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),
     )

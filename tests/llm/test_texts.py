@@ -214,20 +214,22 @@ def test_benchmark_windows_are_all_found(spark, make):
     assert sorted(r["doc_id"] for r in clean) == sorted(i for i, e in expected.items() if not e[1])
 
 
-def blocks_by_force(found: list[str]) -> list[tuple[str, set[str]]]:
-    """The words around each place of a notice's phrase, up to the next place of that phrase."""
-    reach, blocks = max(len(text.split()) for _, _, text in licenses.NOTICES), []
-    for phrase in {phrase for _, phrase, _ in licenses.NOTICES}:
-        n = len(phrase.split())
-        at = [i for i in range(len(found)) if found[i : i + n] == phrase.split()]
-        for last, i, after in zip([-n, *at], at, [*at[1:], len(found)], strict=False):
-            blocks.append((phrase, set(found[max(last + n, i - reach) : min(after, i + n + reach)])))
-    return blocks
+def notices_by_force(found: list[str]) -> set[str]:
+    """Labels of all notices that any run of words of the right length holds enough of; no word is left out beforehand."""
+    labels = set()
+    for label, notice, must, other in licenses.NOTICES:
+        sought, length = set(notice.split()), -(-len(notice.split()) * 5 // 4)
+        for i in range(len(found)):
+            block = set(found[i : i + length])
+            if len(sought & block) >= 0.8 * len(sought) - 1e-9 and set(must.split()) <= block and not set(other.split()) & block:
+                labels.add(label)
+    return labels
 
 
 def test_license_phrases_and_notices(make):
     parts = ["gnu General ", "public license ", "CC", " by ", "mit license", "\n", "word ", "All rights reserved.\n", "Apache-License "]
-    rows = made_up_texts(9, 200, parts, 20)
+    parts += ["licensed under ", "the ", "Lesser ", "nc 4 0 ", "released ", "this work is ", "version 2.0 "]
+    rows = made_up_texts(9, 300, parts, 20)
     for r in licenses.license_labels(make(rows)).collect():
         text = dict(rows)[r["doc_id"]]
         found, places, base = words(text), [], set()
@@ -239,11 +241,7 @@ def test_license_phrases_and_notices(make):
         assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"]) == (
             len(found), len(places), min(places, default=None), max(places, default=None)
         )
-        more = set()
-        for phrase, block in blocks_by_force(found):
-            for label, own, notice in licenses.NOTICES:
-                sought = set(notice.split())
-                more |= {label} if own == phrase and len(sought & block) >= 0.8 * len(sought) - 1e-9 else set()
+        more = notices_by_force(found)
         assert (r["base"], r["labels"]) == (sorted(base), sorted(base | more))
 
 
@@ -260,10 +258,11 @@ def test_notices_are_found_as_they_are_wrapped(make):
 
 
 def test_each_notice_gets_its_own_label_only(make):
-    notices = [(label, text) for label, _, text in licenses.NOTICES] + [
+    notices = [(label, text) for label, text, _, _ in licenses.NOTICES if label != "cc-by-nc"] + [
         ("gpl", "This work is licensed under the GNU General Public License, version 3."),
         ("cc-by", "Licensed under CC BY 4.0"),
-        ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
+        ("cc-by,cc-by-nc", "Licensed under CC BY-NC 4.0."),
+        ("mit", "Permission is herewith granted, free of charge, to any person obtaining a copy of this software"),
         ("cc-by,cc-by-nc", "Text: CC BY. Pictures: licensed under CC BY-NC 4.0."),
         ("apache", "Released under the Apache License"),
         ("", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
