@@ -56,6 +56,31 @@ def to_decimal(c: Column | str, dtype: str = "decimal(38,12)") -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(dtype))
 
 
+def exact_parts(c: Column | str) -> Column:
+    """A number's text as a struct of three amounts, of which all but the one for its size are 0; null if it is no number.
+
+    Parts are added up one by one, so that sums do not depend on row order: amounts below 1e10 and below 1e28 as
+    decimals, and only larger ones as doubles.
+    """
+    t, x = F.trim(col_of(c)), to_number(c)
+    size = F.abs(x)
+    small = F.when(size < 1e10, t.try_cast("decimal(38,18)")).otherwise(F.lit(0).cast("decimal(38,18)"))
+    large = F.when((size >= 1e10) & (size < 1e28), t.try_cast("decimal(38,4)")).otherwise(F.lit(0).cast("decimal(38,4)"))
+    huge = F.when(size >= 1e28, x).otherwise(0.0)
+    return F.when(x.isNotNull(), F.struct(small.alias("small"), large.alias("large"), huge.alias("huge")))
+
+
+def sum_of_parts(parts: str) -> Column:
+    """The sum of a column of ``exact_parts``, itself in parts; null if all are."""
+    added = F.struct(*(F.sum(f"{parts}.{name}").alias(name) for name in ("small", "large", "huge")))
+    return F.when(F.count(parts) > 0, added)
+
+
+def parts_to_number(parts: Column | dict[str, Column]) -> Column:
+    """The double that ``exact_parts`` or their sum stand for."""
+    return parts["large"].cast("double") + parts["huge"] + parts["small"].cast("double")
+
+
 def exact_sum(c: Column | str) -> Column:
     """Sum of all texts that are numbers, whatever their size; null if there is none.
 

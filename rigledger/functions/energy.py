@@ -22,24 +22,3 @@ def daily_cost_from_mean(watts: Column, rate: float = DEFAULT_RATE) -> Column:
 def daily_wh_from_mean(watts: Column) -> Column:
     """Energy of a day at a constant mean power, in Wh."""
     return watts * F.lit(24)
-
-
-def kw(watts: Column) -> Column:
-    return watts / F.lit(1000)
-
-
-def projection_columns(
-    avg_watts: Column,
-    rate: float = DEFAULT_RATE,
-    days_per_month: int = DEFAULT_DAYS_PER_MONTH,
-) -> dict[str, Column]:
-    """avg_kw, daily_cost, monthly_cost, daily_kwh from a mean power."""
-    avg_kw = kw(avg_watts)
-    daily_cost = avg_kw * F.lit(rate) * F.lit(24)
-    daily_kwh = avg_kw * F.lit(24)
-    return {
-        "avg_kw": avg_kw,
-        "daily_cost": daily_cost,
-        "monthly_cost": daily_cost * F.lit(days_per_month),
-        "daily_kwh": daily_kwh,
-    }

@@ -17,8 +17,10 @@ from rigledger.functions.columns import (
     iso_instant,
     ledger_day,
     local_text_to_epoch,
+    exact_parts,
     exact_sum,
-    to_decimal,
+    parts_to_number,
+    sum_of_parts,
     to_number,
     utc_midnight_epoch,
     written_day,
@@ -169,18 +171,18 @@ def ledger_coin_balances(ledger: DataFrame) -> DataFrame:
         ledger.select(
             norm_text("coin").alias("coin"),
             ledger_day("date").alias("day"),
-            to_decimal("amount").alias("amount"),
+            exact_parts("amount").alias("amount"),
         )
         .where(F.col("day").isNotNull() & F.col("amount").isNotNull())
         .groupBy("coin", "day")
-        .agg(F.sum("amount").alias("day_change"))
+        .agg(sum_of_parts("amount").alias("change"))
     )
     w = Window.partitionBy("coin").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.select(
         "coin",
         "day",
-        F.col("day_change").cast("double").alias("day_change"),
-        F.sum("day_change").over(w).cast("double").alias("balance"),
+        parts_to_number(F.col("change")).alias("day_change"),
+        parts_to_number({name: F.sum(f"change.{name}").over(w) for name in ("small", "large", "huge")}).alias("balance"),
     )
 
 
@@ -192,12 +194,10 @@ def fills_daily_volume(fills: DataFrame) -> DataFrame:
     """
     once = fills.dropDuplicates(["trade_id", "product"])
     valid = once.where(iso_instant("created_at").isNotNull())
-    side = F.col("side")
-    size = to_decimal("size")
-    value = F.abs(to_decimal("total"))
+    size, value = F.col("size"), absolute_number_text("total")
 
     def side_sum(x, s):
-        return F.coalesce(F.sum(F.when(side == s, x)), F.lit(0)).cast("double")
+        return F.coalesce(exact_sum(F.when(F.col("side") == s, x)), F.lit(0.0))
 
     return valid.groupBy(written_day("created_at").alias("day"), F.col("product")).agg(
         F.count(F.lit(1)).alias("fills"),
@@ -227,16 +227,6 @@ def ledger_with_keys(ledger: DataFrame) -> DataFrame:
     )
 
 
-def upsert_by_key(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``stored`` whose key is not incoming, plus all incoming rows.
-
-    Stored rows with a null key part are never matched, so they always stay.
-    Applying the same incoming rows twice gives the same table.
-    """
-    kept = stored.join(incoming.select(*keys).distinct(), on=keys, how="left_anti")
-    return kept.unionByName(incoming)
-
-
 def ledger_invalid_rows(ledger: DataFrame) -> DataFrame:
     """Ledger entries whose date or amounts cannot be read, with the first reason."""
     def number_ok(c: str) -> F.Column:
@@ -286,5 +276,4 @@ __all__ = [
     "normalize_fills",
     "to_number",
     "union_by_position",
-    "upsert_by_key",
 ]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rigledger.functions.columns import device_id_from_path, exact_sum, to_decimal, to_number, written_day
+from rigledger.functions.columns import device_id_from_path, exact_sum, to_number, written_day
 from rigledger.functions.energy import DEFAULT_RATE
 from rigledger.operators.energy import daily_energy_cost, daily_power_stats, with_daily_cost
 
@@ -35,11 +35,6 @@ REPORT_COLUMNS = [
 ]
 
 
-def payout_amount(col: str = "amount"):
-    """Payout amount as an exact decimal; thousands separators and junk give null."""
-    return to_decimal(col, "decimal(28,10)")
-
-
 def daily_payout_totals(payouts: DataFrame) -> DataFrame:
     """Payout count and summed amount per written day and rig id.
 
@@ -330,12 +325,12 @@ def pool_monthly_payouts(payouts: DataFrame, prices: DataFrame, asset: str = "QR
         F.col("label"),
         day.alias("day"),
         F.col("rig_id"),
-        payout_amount().alias("amount"),
+        "amount",
     ).where(F.col("day").isNotNull())
     priced = rows.join(mean_daily_price(prices), "day", "left")
     return priced.groupBy("label", F.year("day").alias("year"), F.month("day").alias("month")).agg(
         F.count(F.lit(1)).alias("payouts"),
         F.count_distinct("rig_id").alias("rigs"),
-        F.sum("amount").cast("double").alias("coins"),
-        F.sum(F.col("amount").cast("double") * F.col("price")).alias("coin_value"),
+        exact_sum("amount").alias("coins"),
+        F.sum(to_number("amount") * F.col("price")).alias("coin_value"),
     )

@@ -4,7 +4,7 @@ WITH p AS (
     max(CASE WHEN regexp_matches(trim(pw), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
              THEN TRY_CAST(trim(pw) AS DOUBLE) END) AS watts
   FROM power_readings
-  WHERE ts IS NOT NULL
+  WHERE ts BETWEEN epoch_ms(TIMESTAMP '2000-01-01') AND epoch_ms(landed_at) + 86400000
     AND regexp_matches(coalesce(trim(pw), ''), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$')
   GROUP BY 1, 2
 ), h AS (
@@ -25,7 +25,7 @@ WITH p AS (
 ), days AS (
   SELECT device_id, d, hours FROM covered
   UNION ALL
-  SELECT device_id, unnest(range(d + 1, until)), 0.0 FROM covered WHERE until - d - 1 BETWEEN 1 AND 366
+  SELECT device_id, unnest(range(d + 1, until)), 0.0 FROM covered WHERE until - d > 1
 )
 SELECT device_id, CAST(DATE '1970-01-01' + CAST(d AS INTEGER) AS DATE) AS day,
   hours AS covered_hours, hours / 24.0 AS uptime_share

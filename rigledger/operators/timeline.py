@@ -108,19 +108,18 @@ def time_weighted_daily_energy(readings: DataFrame, max_hold_ms: int = MILLIS_PE
     )
 
 
-def device_daily_uptime(
-    readings: DataFrame, max_hold_ms: int = MILLIS_PER_HOUR, longest_outage_days: int = 366
-) -> DataFrame:
+def device_daily_uptime(readings: DataFrame, max_hold_ms: int = MILLIS_PER_HOUR, first_day: str = "2000-01-01") -> DataFrame:
     """Share of each UTC day a device was reporting: covered hours (each reading held until the
     next one, at most ``max_hold_ms``) over 24.
 
-    Days without any reading between two days with some have a row with 0.  Silence of more than
-    ``longest_outage_days`` is no outage (a device in storage, or a wrong clock) and has no rows.
+    Days without any reading between two days with some have a row with 0, however many.  Readings dated before ``first_day``,
+    or more than a day after their file landed, come from a wrong clock and are left out.
     """
-    covered = time_weighted_daily_energy(readings, max_hold_ms)
+    earliest = F.unix_date(F.lit(first_day).cast("date")).cast("long") * MILLIS_PER_DAY
+    real = (F.col("ts") >= earliest) & (F.col("ts") <= F.unix_millis("landed_at") + MILLIS_PER_DAY)
+    covered = time_weighted_daily_energy(readings.where(real), max_hold_ms)
     following = F.lead("day").over(Window.partitionBy("device_id").orderBy("day"))
-    silent = F.datediff("until", "day") - 1
-    last = F.when(silent.between(1, longest_outage_days), F.date_sub("until", 1)).otherwise(F.col("day"))
+    last = F.when(F.datediff("until", "day") > 1, F.date_sub("until", 1)).otherwise(F.col("day"))
     days = covered.withColumn("until", following).select(
         "device_id", "covered_hours", F.col("day").alias("first"), F.explode(F.sequence("day", last)).alias("day")
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from rigledger.operators import accounts, energy, mining, models, timeline
+from rigledger.operators import accounts, energy, ledger, mining, models, timeline
 from rigledger.operators.ledger import LEDGER_COLUMNS
 from rigledger.plans.file_jobs import write_ledger_entries
 from rigledger.sources.snapshots import SnapshotTable
@@ -111,15 +112,38 @@ def test_equally_good_power_splits_take_the_smallest_threshold(spark):
 
 def test_days_offline_have_no_uptime(spark):
     rows = [("a", MAY_1, "1"), ("a", MAY_1 + HOUR // 2, "1"), ("a", MAY_1 + 3 * DAY, "1"), ("a", MAY_1 + 3 * DAY + HOUR, "1")]
-    got = sorted((r["day"].day, r["covered_hours"]) for r in timeline.device_daily_uptime(_readings(spark, rows)).collect())
+    readings = _readings(spark, rows).withColumn("landed_at", F.timestamp_millis(F.lit(MAY_1 + 9 * DAY)))
+    got = sorted((r["day"].day, r["covered_hours"]) for r in timeline.device_daily_uptime(readings).collect())
     assert got == [(1, 1.5), (2, 0.0), (3, 0.0), (4, 1.0)]
 
 
+def test_long_outages_have_all_their_days(spark):
+    """A rig comes back after 400 days; readings of 1970 and of the future come from a wrong clock."""
+    rows = [("a", 5, "1"), ("a", MAY_1, "1"), ("a", MAY_1 + HOUR, "1"), ("a", MAY_1 + 400 * DAY, "1"), ("a", MAY_1 + 400 * DAY + HOUR, "1")]
+    rows += [("a", MAY_1 + 90_000 * DAY, "1"), ("a", MAY_1 + 90_000 * DAY + HOUR, "1")]
+    readings = _readings(spark, rows).withColumn("landed_at", F.timestamp_millis(F.lit(MAY_1 + 401 * DAY)))
+    assert timeline.device_daily_uptime(readings).count() == 401
+
+
+def test_amounts_of_any_size_count_in_balances_and_volumes(spark):
+    entries = [("2021-05-01 00:00:00", n, "x") for n in ("0.1", "0.2", "1e-13")] + [("2021-05-02 00:00:00", "1e30", " X")]
+    balances = ledger.ledger_coin_balances(spark.createDataFrame(entries, "date string, amount string, coin string")).collect()
+    assert sorted((r["day"].day, r["day_change"], r["balance"]) for r in balances) == [(1, 0.3000000000001, 0.3000000000001), (2, 1e30, 1e30)]
+    fills = [(i, "P", "BUY", "2021-05-01T00:00:00Z", n, f"-{n}") for i, n in enumerate(("1e30", "1e-13"))]
+    fills += [(9, "P", "SELL", "2021-05-01T00:00:00Z", "1e-13", "1e-13")]
+    volume = ledger.fills_daily_volume(
+        spark.createDataFrame(fills, "trade_id long, product string, side string, created_at string, size string, total string")
+    ).first()
+    assert (volume["buy_size"], volume["buy_value"], volume["sell_size"], volume["sell_value"]) == (1e30, 1e30, 1e-13, 1e-13)
+
+
 def test_pools_are_compared_by_what_they_paid_in_the_coin(spark):
     rows = [_payout(), _payout(), _payout(type="Sent to", amount="-5"), _payout(asset="BTC"), _payout(tx_id="u", amount="2")]
     prices = spark.createDataFrame([("2021-05-01 00:00:00 UTC", "10")], PRICES)
     row = mining.pool_monthly_payouts(spark.createDataFrame(rows, PAYOUTS), prices).first()
     assert (row["payouts"], row["coins"], row["coin_value"]) == (2, 3.0, 30.0)
+    large = mining.pool_monthly_payouts(spark.createDataFrame([_payout(amount="1e30")], PAYOUTS), prices).first()
+    assert (large["coins"], large["coin_value"]) == (1e30, 1e31)
 
 
 def test_the_payout_after_the_last_day_is_unknown(spark):
