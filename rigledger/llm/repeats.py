@@ -32,6 +32,7 @@ from rigledger.sources.storage import stored
 
 WINDOW = 400
 LARGEST_GROUP = 20_000
+BUSY_SHARE = 1_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -267,10 +268,17 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW, largest: int
         windows = stored(cut(crowded, _windows(window)))
         repeated = windows.groupBy("digest").count().where("count > 1").select("digest")
         partly = partly.union(windows.join(repeated, "digest").select(*same_text, "start", F.lit(1).alias("count")))
-    wholly = runs.where("alike").select(*same_text, "start", "count").union(
-        runs.where("not alike")
-        .join(kinds.where("n > 1").select("anchor", "digest"), ["anchor", "digest"])
-        .select(*same_text, "start", "count")
+    # Runs that very many texts share would all go to one task.  There are fewer than BUSY_SHARE kinds of them, which are broadcast.
+    often = F.col("n") > runs.count() / BUSY_SHARE
+    repeated_kinds = kinds.where("n > 1").select("anchor", "digest", often.alias("busy"))
+    busy, others = F.broadcast(repeated_kinds.where("busy")), repeated_kinds.where("not busy").drop("busy")
+    marked = runs.where("not alike").join(busy, ["anchor", "digest"], "left")
+    places = [*same_text, "start", "count"]
+    wholly = (
+        runs.where("alike")
+        .select(places)
+        .union(marked.where("busy").select(places))
+        .union(marked.where("busy is null").join(others, ["anchor", "digest"]).select(places))
     )
     found = stored(
         wholly.union(partly).groupBy(*same_text).agg(F.collect_set(F.struct("start", "count")).alias("runs"))
