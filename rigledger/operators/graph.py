@@ -11,12 +11,11 @@ from rigledger.operators.components import connected_components
 def connected_rig_labels(edges: DataFrame) -> DataFrame:
     """(rig_id, label): the smallest rig id of each rig's connected component.
 
-    ``edges`` holds (rig_id, address) pairs.  Rigs and addresses are the nodes of one graph.
+    ``edges`` holds (rig_id, address) pairs.  Each rig is linked to the first rig of each of its addresses, so
+    addresses that only one rig uses add nothing to the graph.
     """
-    links = edges.select(F.concat(F.lit("r"), "rig_id").alias("rig"), F.concat(F.lit("a"), "address").alias("address"))
-    rigs = connected_components(links).where(F.col("node").startswith("r"))
-    rigs = rigs.select(F.expr("substring(node, 2)").alias("rig_id"), "component")
-    return rigs.join(rigs.groupBy("component").agg(F.min("rig_id").alias("label")), "component").select("rig_id", "label")
+    first = edges.groupBy("address").agg(F.min("rig_id").alias("first"))
+    return connected_components(edges.join(first, "address").select("rig_id", "first")).toDF("rig_id", "label")
 
 
 def wallet_rig_groups(payouts: DataFrame) -> DataFrame:
