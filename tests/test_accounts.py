@@ -137,6 +137,21 @@ def test_amounts_of_any_size_count_in_balances_and_volumes(spark):
     assert (volume["buy_size"], volume["buy_value"], volume["sell_size"], volume["sell_value"]) == (1e30, 1e30, 1e-13, 1e-13)
 
 
+def test_coins_are_worth_their_last_price_every_day(spark):
+    rows = [("2021-05-01", "2", " ABC", None), ("2021-05-02", "1", "abc", "10"), ("2021-05-02", "0.5", "abc", "20"), ("2021-05-04", "-3", "abc", "0")]
+    rows += [("2021-05-04", "x", "abc", "9"), ("junk", "1", "abc", "9"), ("2021-05-05", "1", None, "9"), ("2021-05-04", "1", "def", '"36,633.81"')]
+    ledger_rows = spark.createDataFrame(rows, "date string, amount string, coin string, price_per_coin string")
+    found = accounts.portfolio_daily_value(ledger_rows).orderBy("coin", "day").collect()
+    second = dt.date(2021, 5, 2)
+    assert [(r["coin"], r["day"].day, *tuple(r)[2:]) for r in found] == [
+        ("abc", 1, 2.0, None, None, None),
+        ("abc", 2, 3.5, 15.0, second, 52.5),
+        ("abc", 3, 3.5, 15.0, second, 52.5),
+        ("abc", 4, 0.5, 15.0, second, 7.5),
+        ("def", 4, 1.0, None, None, None),
+    ]
+
+
 def test_pools_are_compared_by_what_they_paid_in_the_coin(spark):
     rows = [_payout(), _payout(), _payout(type="Sent to", amount="-5"), _payout(asset="BTC"), _payout(tx_id="u", amount="2")]
     prices = spark.createDataFrame([("2021-05-01 00:00:00 UTC", "10")], PRICES)
