@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigledger.operators import approx, dispatch, graph, journeys, levels, models, timeline
+from rigledger.operators import approx, dispatch, graph, journeys, levels, models, neighbours, timeline
 from rigledger.sources.tables import read_table
 
 
@@ -91,3 +91,8 @@ def site_rigs_under_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def view_to_purchase_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each view event led: to a click, and from there to a purchase."""
     return journeys.view_to_purchase_paths(read_table(spark, tables_dir, "events"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most similar vectors of every vector."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"))
