@@ -49,12 +49,14 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 def segment(name: str, counts: dict[str, int], total: int) -> list[str]:
     """The most likely split of a name into words (Viterbi over word frequencies).
 
-    A word that was never seen costs ten times as much for each of its letters.
+    A word that was never seen costs ten times as much for each of its letters.  Within a name
+    words have at most ``LONGEST_WORD`` letters; the whole name may be one word of any length.
     """
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = []
-        for start in range(max(0, end - LONGEST_WORD), end):
+        starts = range(max(0, end - LONGEST_WORD), end)
+        for start in {0, *starts} if end == len(name) else starts:
             n = counts.get(name[start:end], 0)
             chance = math.log(n / total) if n else -math.log(total) - (end - start) * math.log(10)
             options.append((best[start][0] + chance, start))
@@ -104,7 +106,7 @@ def _split_names(names: DataFrame, seen: DataFrame, listed: list[str]) -> DataFr
         )
     )
     held = (
-        names.select("name", F.explode(F.array_distinct(cut)).alias("word"))
+        names.select("name", F.explode(F.array_distinct(F.array_append(cut, F.col("name")))).alias("word"))
         .join(counts, "word")
         .groupBy("name")
         .agg(F.collect_list(F.struct("word", "count")).alias("known"))
@@ -113,14 +115,18 @@ def _split_names(names: DataFrame, seen: DataFrame, listed: list[str]) -> DataFr
     return names.join(held, "name", "left").select("name", _segmented(total)("name", known).alias("words"))
 
 
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None, unwanted: list[str] | None = None) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: list[tuple[str, str]] | None = None, unwanted: list[str] | None = None, labels: DataFrame | None = None
+) -> DataFrame:
     """(page_id, host, path, rule, verdict, score) of every row of ``pages`` (``page_id``, ``url``).
 
     The longest fitting rule decides.  Other addresses are judged by their words: joined
     host and path names are split by word frequencies, counted over all pages, and a
-    multinomial naive Bayes model gives the log-odds ``score`` of ``block``.  It is fitted on all
-    pages, taking those whose host has a word of ``unwanted`` as examples of ``block``.  All words count,
-    however rare: their statistics stay in tables, and each distinct name is split and weighed once.
+    multinomial naive Bayes model gives the log-odds ``score`` of ``block``.  It is fitted on the
+    pages that ``labels`` (``page_id``, ``unwanted`` as 1 or 0) covers; a page that has both labels counts as unwanted.
+    Without labels it is fitted on all pages, those whose host has a word of the list ``unwanted`` being the
+    examples of ``block``.  All words count, however rare: their statistics stay in tables, and each
+    distinct name is split and weighed once.  An empty table gives no rows.
 
     A null address has an empty host and path, and is allowed like any without words.  Repeated
     rows and null ids stay; other columns are ignored.
@@ -134,15 +140,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] | None = None, unw
     places = parts.select("row", F.explode(_names(F.col("host"), F.col("path"))).alias("name"))
     names = stored(_split_names(stored(places.select("name").distinct()), seen, [*unwanted, *COMMON, "#"]))
 
-    marked = names.where(F.arrays_overlap("words", marks)).select("name")
-    bad_rows = places.join(marked, "name").select("row").union(
-        parts.where(F.arrays_overlap(F.split("host", r"[^a-z]+"), marks)).select("row")
-    )
-    bad = stored(bad_rows.distinct().withColumn("bad", F.lit(True)))
-    n_bad, n_pages = bad.count(), parts.count()
-    prior = math.log((n_bad + 1) / (n_pages - n_bad + 1))
-
-    name_counts = places.join(bad, "row", "left").groupBy("name").agg(F.count("bad").alias("block"), F.count("*").alias("n"))
+    if labels is None:
+        marked = names.where(F.arrays_overlap("words", marks)).select("name")
+        in_host = parts.where(F.arrays_overlap(F.split("host", r"[^a-z]+"), marks)).select("row")
+        bad = places.join(marked, "name").select("row").union(in_host).distinct().withColumn("bad", F.lit(1))
+        examples = parts.join(bad, "row", "left").select("row", F.coalesce("bad", F.lit(0)).alias("bad"))
+    else:
+        known = labels.where("unwanted IN (0, 1)").groupBy("page_id").agg(F.max("unwanted").cast("int").alias("bad"))
+        examples = parts.join(known, "page_id").select("row", "bad")
+    examples = stored(examples)
+    n_bad, n_examples = examples.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.count("*")).first()
+    prior = math.log((n_bad + 1) / (n_examples - n_bad + 1))
+
+    name_counts = places.join(examples, "row").groupBy("name").agg(F.sum("bad").alias("block"), F.count("*").alias("n"))
     by_word = stored(
         name_counts.join(names, "name")
         .select(F.explode("words").alias("word"), "block", (F.col("n") - F.col("block")).alias("allow"))

@@ -72,3 +72,34 @@ def test_joined_names_split_into_known_words():
     counts = {"cheap": 50, "pills": 40, "che": 5, "garden": 30}
     assert urls.segment("cheappills", counts, 125) == ["cheap", "pills"]
     assert urls.segment("", counts, 125) == []
+
+
+def test_labelled_pages_teach_the_url_model(spark):
+    # Made-up hosts: joined words, of which some are typical of unwanted pages.  No word is on the library's own list.
+    rng = random.Random(5)
+    good, bad, both = ["garden", "river", "museum", "school"], ["lottery", "jackpot", "replica", "crack"], ["club", "page", "north", "group"]
+    pages, labels = [], []
+    for i in range(1_200):
+        unwanted = int(rng.random() < 0.3)
+        host = "".join(rng.sample([rng.choice(bad if unwanted else good), rng.choice(both)], 2))
+        pages.append((i, f"https://{host}.com/{rng.choice(both)}/{i}"))
+        labels.append((i, unwanted))
+    pages += [(2_000 + i, f"https://{w}.com/") for i, w in enumerate(good + bad + both)]
+    fit = spark.createDataFrame([r for r in labels if r[0] % 3], "page_id long, unwanted int")
+    judged = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules=[("block", "net/")], labels=fit)
+    verdicts = {r["page_id"]: r["verdict"] for r in judged.where("page_id < 2000 AND page_id % 3 = 0").collect()}
+    right = sum(verdicts[i] == ("block" if unwanted else "allow") for i, unwanted in labels if i % 3 == 0)
+    assert len(verdicts) == 400 and right >= 390
+
+
+def test_no_pages_and_no_labels(spark):
+    none = spark.createDataFrame([], "page_id long, url string")
+    assert urls.judge_urls(none).count() == 0
+    labels = spark.createDataFrame([], "page_id long, unwanted int")
+    one = spark.createDataFrame([(1, "https://garden.com/")], "page_id long, url string")
+    assert [r["verdict"] for r in urls.judge_urls(one, labels=labels).collect()] == ["allow"]
+
+
+def test_a_long_name_can_be_one_word():
+    name = "donaudampfschifffahrtsgesellschaft"
+    assert urls.segment(name, {name: 3, "gesellschaft": 1}, 10) == [name]
