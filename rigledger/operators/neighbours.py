@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rigledger.sources.storage import stored
 
-CELL_ROWS = 1_000  # rows of a cell, as long as there are fewer than MAX_CELLS
+CELL_ROWS = 8_192  # rows of a cell, as long as there are fewer than MAX_CELLS; smaller cells mean more copies of each vector in the shuffle
 MAX_CELLS = 4_096  # bounds the centres, which every task holds
 FIT_ROWS = 200_000  # about how many vectors the centres are fitted on
 PROBES = 256  # vectors whose true neighbours set the number of cells to search
