@@ -46,17 +46,20 @@ def document_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 class LineRuns:
-    """What is known of the lines of all batches so far: (line, n_docs, last_doc), in sorted runs.
-
-    Each batch adds one run to level 0.  When a level holds more than
-    ``per_level`` runs they are merged into one run of the next level, so a line
-    is rewritten as often as the logarithm of the number of batches, and a lookup
-    merges a few runs.  No document may come in two batches.
+    """Lines of all batches so far: (line, n_docs, last_doc), in sorted runs of running totals.
+
+    Each batch is merge-joined with the runs.  Lines that no run holds start
+    their count; known ones carry their total on.  The result is the batch's own
+    run on level 0, so a line's newest row says all that is known of it, and the
+    repeated lines are found without another look at the rest.  A level that
+    has ``per_level`` runs is merged into one run of the next level before the
+    next batch comes, so a line is rewritten as often as the logarithm of the
+    number of batches.  No document may come in two batches.
     """
 
     def __init__(self, spark: SparkSession, per_level: int = RUNS_PER_LEVEL):
         self.spark, self.per_level = spark, per_level
-        self.levels: list[list[str]] = []
+        self.levels: list[list[str]] = [[]]
         self._root = f"{work_dir(spark, 'line-runs')}/{uuid.uuid4().hex}"
 
     def _write(self, run: DataFrame) -> str:
@@ -64,30 +67,39 @@ class LineRuns:
         run.sortWithinPartitions("line").write.parquet(path)
         return path
 
-    def add(self, lines: DataFrame) -> None:
-        """Add a batch of distinct (doc_id, line) rows."""
-        run = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
-        path, level = self._write(run), 0
-        while True:
-            if level == len(self.levels):
+    def _compact(self) -> None:
+        level = 0
+        while len(self.levels[level]) >= self.per_level:
+            if level + 1 == len(self.levels):
                 self.levels.append([])
-            self.levels[level].append(path)
-            if len(self.levels[level]) <= self.per_level:
-                return
-            path = self._write(self._merged(self.levels[level]))
+            self.levels[level + 1].append(self._write(self._newest(self.spark.read.parquet(*self.levels[level]))))
             self.levels[level] = []
             level += 1
 
-    def _merged(self, runs: list[str]) -> DataFrame:
-        return (
-            self.spark.read.parquet(*runs)
-            .groupBy("line")
-            .agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
-        )
+    def _all(self) -> DataFrame:
+        return self.spark.read.parquet(*(run for level in self.levels for run in level))
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        """Each line's newest totals, which are its highest."""
+        return rows.groupBy("line").agg(F.max("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+
+    def add(self, lines: DataFrame) -> None:
+        """Add a batch of distinct (doc_id, line) rows."""
+        batch = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc"))
+        if any(self.levels):
+            self._compact()
+            known = self._newest(self._all()).toDF("line", "known_docs", "known_last")
+            batch = batch.join(known.hint("merge"), "line", "left").select(
+                "line",
+                (F.col("n_docs") + F.coalesce("known_docs", F.lit(0))).alias("n_docs"),
+                F.greatest("last_doc", "known_last").alias("last_doc"),
+            )
+        self.levels[0].append(self._write(batch))
 
     def repeated(self, min_docs: int = MIN_DOCS) -> DataFrame:
-        """The lines that at least ``min_docs`` documents hold, over all runs."""
-        return self._merged([run for level in self.levels for run in level]).where(F.col("n_docs") >= min_docs)
+        """The lines that at least ``min_docs`` documents hold, over all batches."""
+        return self._newest(self._all().where(F.col("n_docs") >= min_docs))
 
 
 def _kept_lines(min_chars: int):
@@ -121,9 +133,9 @@ def drop_repeated_lines(
     document below all others.  Columns of any name stay in ``row``.  An empty
     table gives an empty result.
 
-    The documents go through in ``batches`` by a hash of ``doc_id``.  Each adds its
-    sorted run of line hashes; then the documents drop what they match in
-    the merged runs.  Only hashes are grouped and joined, never line texts.
+    The documents go through in ``batches`` by a hash of ``doc_id``.  Each is joined with
+    the sorted runs of line hashes and adds its own; then the documents drop the lines
+    that reached ``min_docs``.  Only hashes are grouped and joined, never line texts.
     """
     spark = docs.sparkSession
     lines = stored(document_lines(docs, min_chars).distinct())

@@ -114,6 +114,21 @@ def test_repeated_lines_stay_in_the_last_document_only(make):
     assert sum(e[2] for e in expected.values()) > 20
 
 
+def test_totals_of_lines_go_on_over_many_batches(spark):
+    rng = random.Random(14)
+    rows = {(i, rng.choice("abcdefghijklmnop") * rng.randint(1, 3)) for i in range(120) for _ in range(3)}
+    runs, holders = lines.LineRuns(spark, per_level=2), defaultdict(set)
+    for batch in range(7):
+        some = [(i, x.encode()) for i, x in rows if i % 7 == batch]
+        runs.add(spark.createDataFrame(some, "doc_id long, line binary"))
+        for i, x in some:
+            holders[x].add(i)
+        assert all(len(level) <= 2 for level in runs.levels)
+    got = {(bytes(r["line"]), r["n_docs"], r["last_doc"]) for r in runs.repeated(5).collect()}
+    assert got == {(x, len(ids), max(ids)) for x, ids in holders.items() if len(ids) >= 5}
+    assert 0 < len(got) < len(holders)
+
+
 def removed_by_force(texts: list[bytes], window: int) -> list[tuple[int, int, bytes]]:
     counts = Counter(t[i : i + window] for t in texts for i in range(len(t) - window + 1))
     out = []
