@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +15,30 @@ def _ranked(turn: int, node: Column) -> Column:
     return F.struct(F.xxhash64(F.lit(turn), node).alias("rank"), node.alias("node"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def _merged_in_one_task(edges: DataFrame) -> DataFrame:
+    """(a, into): each node of a small graph and the smallest node of its component."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above = {}
+
+        def top(node):
+            while (up := above.setdefault(node, node)) != node:
+                above[node] = node = above[up]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True):
+                a, b = sorted((top(a), top(b)))
+                above[b] = a
+        if above:
+            nodes, kind = list(above), batch.schema.field("a").type
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, kind), pa.array(map(top, nodes), kind)], ["a", "into"])
+
+    kind = dict(edges.dtypes)["a"]
+    return edges.where("a < b").coalesce(1).mapInArrow(merge, f"a {kind}, into {kind}")
+
+
+def connected_components(links: DataFrame, small: int = 0) -> DataFrame:
     """(node, component) for every node of ``links``, whose two columns name linked nodes.
 
     ``component`` is the smallest node of the connected component.  Links with
@@ -23,12 +49,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes: the number of turns grows with the logarithm of the graph, also for
     long chains.  A node's neighbourhood is reduced by a map-side minimum, and
     the joins read stored tables, whose busy keys adaptive execution can split.
+
+    Once at most ``small`` links are left, one task merges them all: each turn
+    costs several jobs, however few links it has.
     """
     ends = links.toDF("a", "b").where("a is not null and b is not null")
     nodes = ends.select(F.col("a").alias("node")).union(ends.select("b")).distinct()
     edges = stored(ends.where("a <> b").union(ends.where("a <> b").select("b", "a")).distinct())
     merges = []
     while not edges.isEmpty():
+        if small and edges.count() <= 2 * small:  # each link stands in both directions
+            merges.append(stored(_merged_in_one_task(edges)))
+            break
         turn = len(merges)
         first = F.least(F.min(_ranked(turn, F.col("b"))), _ranked(turn, F.col("a")))
         merge = stored(edges.groupBy("a").agg(first["node"].alias("into")))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rigledger.operators.components import connected_components
 
+SMALL_GRAPH = 200_000  # links between rigs that one task can merge in a second and some ten MB
+
 
 def connected_rig_labels(edges: DataFrame) -> DataFrame:
     """(rig_id, label): the smallest rig id of each rig's connected component.
@@ -15,7 +17,7 @@ def connected_rig_labels(edges: DataFrame) -> DataFrame:
     addresses that only one rig uses add nothing to the graph.
     """
     first = edges.groupBy("address").agg(F.min("rig_id").alias("first"))
-    return connected_components(edges.join(first, "address").select("rig_id", "first")).toDF("rig_id", "label")
+    return connected_components(edges.join(first, "address").select("rig_id", "first"), SMALL_GRAPH).toDF("rig_id", "label")
 
 
 def wallet_rig_groups(payouts: DataFrame) -> DataFrame:

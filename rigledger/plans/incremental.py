@@ -21,6 +21,7 @@ from rigledger.sources.snapshots import SnapshotTable, month_of
 from rigledger.sources.storage import stored
 
 PARTITION_COLUMNS = ["year", "month"]
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null
 
 
 def with_month_partition(report: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def export_report_by_month(report: DataFrame, root: str) -> DataFrame:
     Each partition's fingerprint (row count and a sum of row hashes, which
     does not depend on row order) is kept in ``root/_fingerprints`` after
     every write, so the next export compares against it without rereading
-    the stored rows.  Partitions whose rows are unchanged keep their files, unless a
-    stored month has no rows any more: then the whole export is replaced.
+    the stored rows.  Partitions whose rows are unchanged keep their files.  A stored
+    month that has no rows any more is overwritten with an empty file.
     Rows with a null day go to the partition with null year and month.
     Returns the folder read back.
     """
@@ -77,17 +78,20 @@ def export_report_by_month(report: DataFrame, root: str) -> DataFrame:
         old = None if before is None else partition_fingerprints(before)
     if old is not None:
         old = spark.createDataFrame(old.collect(), FINGERPRINT_SCHEMA)
-    gone = old is not None and not old.join(fresh, _null_safe_on(old, fresh, PARTITION_COLUMNS), "left_anti").isEmpty()
+    gone = [] if old is None else old.join(fresh, _null_safe_on(old, fresh, PARTITION_COLUMNS), "left_anti").collect()
     changed = changed_partitions(fresh, old)
     changed_rows = rows.join(F.broadcast(changed), _null_safe_on(rows, changed, PARTITION_COLUMNS), "left_semi")
     (
-        (rows if gone else changed_rows)
-        .hint("rebalance", *PARTITION_COLUMNS)
+        changed_rows.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if gone else "dynamic")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(root)
     )
+    # A dynamic overwrite leaves partitions alone for which it has no rows.
+    for month in gone:
+        folder = "/".join(f"{c}={NULL_PARTITION if month[c] is None else month[c]}" for c in PARTITION_COLUMNS)
+        rows.where("false").drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(f"{root}/{folder}")
     fresh.write.mode("overwrite").parquet(f"{root}/_fingerprints")
     return spark.read.parquet(root)
 

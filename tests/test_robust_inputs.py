@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -88,7 +89,13 @@ def test_export_drops_vanished_months_and_sees_moved_values(spark, scratch_dir):
     jan, feb = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
     assert len(export((jan, 1, None), (feb, 2, None))) == 2
     assert export((jan, None, 1), (feb, 2, None)) == [(jan, 0, 1), (feb, 2, 0)]
+    assert export((None, 3, 3)) == [(None, 3, 3)]
     assert export((jan, None, 1)) == [(jan, 0, 1)]
+    kept = set(glob.glob(f"{root}/year=2021/month=1/*.parquet"))
+    assert export((jan, None, 1), (feb, 2, None)) == [(jan, 0, 1), (feb, 2, 0)]
+    assert export((jan, None, 1)) == [(jan, 0, 1)]
+    assert set(glob.glob(f"{root}/year=2021/month=1/*.parquet")) == kept
+    assert export((jan, None, 1), (feb, 4, 4)) == [(jan, 0, 1), (feb, 4, 4)]
 
 
 def test_numbering_that_starts_anew_is_an_error(spark, scratch_dir):
@@ -100,7 +107,8 @@ def test_numbering_that_starts_anew_is_an_error(spark, scratch_dir):
         table.upsert(rows, ["k"], 0)
 
 
-def test_long_chains_are_one_component(spark):
+@pytest.mark.parametrize("small", [0, 100, 1000])
+def test_long_chains_are_one_component(spark, small):
     links = spark.range(300).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 900L, 900L union all select 5L, null"))
-    sizes = {r["component"]: r["count"] for r in connected_components(links).groupBy("component").count().collect()}
+    sizes = {r["component"]: r["count"] for r in connected_components(links, small).groupBy("component").count().collect()}
     assert sizes == {0: 301, 900: 1}
