@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigledger.sources.files import CSV_READ_OPTIONS, parse_power_log_files
+from rigledger.sources.files import CSV_READ_OPTIONS, parse_power_log_files, power_log_records
 from rigledger.sources.feeds import PAYOUT_COLUMNS
 
 # Files that land late are still new files; never skip them for their age.
@@ -34,6 +34,21 @@ def power_log_stream(
     return parse_power_log_files(reader.load(landing_root), landing_root, delivery_folders)
 
 
+def packed_log_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of power log records from packs (see ``pack_power_logs``) as they land below ``landing_root``.
+
+    Opening a file costs more than reading a small log, so feeds of very many logs should land in packs.
+    """
+    reader = (
+        spark.readStream.schema("log_file string, landed_at timestamp, value string")
+        .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return power_log_records(reader.parquet(landing_root))
+
+
 def payout_export_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of payout export rows, all columns text, from CSV files landing below ``landing_root``."""
     reader = (
