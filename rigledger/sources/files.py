@@ -70,6 +70,26 @@ def _as_path(uri: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(uri))
 
 
+def _read_csv(spark: SparkSession, files: str | list[str], schema: str | StructType, **options: str) -> DataFrame:
+    """Headed CSV files, those in which every line is a whole record split over several tasks.
+
+    Only a file with a line break in a quoted text, or with quotes or line ends that might hide one, is read by one task.
+    """
+    value = F.col("value")
+    # What is left without its quoted fields holds a quote only where one stays open or stands inside a field.
+    unquoted = F.regexp_replace(F.replace(value, F.lit('""'), F.lit("")), r'(^|,)"[^"]*"(?=,|$)', "$1")
+    unsure = unquoted.contains('"') | value.contains("\r") | value.rlike(r"^[\x00-\x20]+$")
+    lines = spark.read.option("lineSep", "\n").text(files)
+    whole = {_path_part(r[0]) for r in lines.where(unsure).select("_metadata.file_path").distinct().collect()}
+    reader = spark.read.options(**CSV_READ_OPTIONS).options(**options).schema(schema)
+    if not whole:
+        return reader.options(multiLine="false", lineSep="\n").csv(files)
+    every = lines.inputFiles()
+    rows = reader.csv([_as_path(f) for f in every if _path_part(f) in whole])
+    others = [_as_path(f) for f in every if _path_part(f) not in whole]
+    return rows.union(reader.options(multiLine="false", lineSep="\n").csv(others)) if others else rows
+
+
 def read_csv_text(
     spark: SparkSession, path: str | list[str], columns: list[str] | None = None, optional: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -79,14 +99,13 @@ def read_csv_text(
     files.  Case, spaces and a unit in brackets don't matter in a header, and
     ``OTHER_COLUMN_NAMES`` lists further names.  A column that a file lacks is an error, or null if it is one
     of ``optional``.  An empty field is null, a quoted empty one an empty text.  Quoted texts may hold
-    line breaks, so a file is read by one task.
+    line breaks; a file with such texts is read by one task.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
     if columns is None:
-        return reader.csv(path)
+        return spark.read.options(**CSV_READ_OPTIONS).csv(path)
     parts = []
     for names, files in csv_layouts(spark, path, [c for c in columns if c not in optional]).items():
-        rows = reader.schema(", ".join(f"_c{i} string" for i in range(len(names)))).csv(files)
+        rows = _read_csv(spark, files, ", ".join(f"_c{i} string" for i in range(len(names))))
         keys = {c: [_column_key(c), OTHER_COLUMN_NAMES.get(c, "")] for c in columns}
         places = {c: next((names.index(k) for k in keys[c] if k in names), None) for c in columns}
         missing = [c for c, place in places.items() if place is None and c not in optional]
@@ -100,7 +119,7 @@ def read_csv_text(
 
 def read_csv_typed(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Headed CSV files read with a declared schema (dates as 'yyyy-MM-dd')."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("dateFormat", "yyyy-MM-dd").schema(schema).csv(path)
+    return _read_csv(spark, path, schema, dateFormat="yyyy-MM-dd")
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -112,3 +112,20 @@ def test_long_chains_are_one_component(spark, small):
     links = spark.range(300).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 900L, 900L union all select 5L, null"))
     sizes = {r["component"]: r["count"] for r in connected_components(links, small).groupBy("component").count().collect()}
     assert sizes == {0: 301, 900: 1}
+
+
+def test_only_csv_files_with_line_breaks_in_texts_are_read_by_one_task(spark, scratch_dir):
+    """The texts are made up for the test."""
+    from rigledger.sources.files import read_csv_text, write_single_csv
+
+    plain = [(str(n), text) for n in range(100) for text in ('say "hi", twice', "", None, '"', ",")]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for name, rows, shared in (("plain", plain, True), ("broken", [*plain, ("x", 'two\nlines, "one" text\n')], False)):
+        write_single_csv(spark.createDataFrame(rows, "a string, b string"), f"{scratch_dir}/{name}")
+        try:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+            back = read_csv_text(spark, f"{scratch_dir}/{name}", ["a", "b"])
+            assert (back.rdd.getNumPartitions() > 1) == shared
+            assert sorted(map(repr, map(tuple, back.collect()))) == sorted(map(repr, rows))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
