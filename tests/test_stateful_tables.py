@@ -175,3 +175,21 @@ def test_partitioned_snapshot_rewrites_only_touched_months(spark, scratch_dir):
     assert sorted(r["k"] for r in table.read().collect()) == ["a", "b", "n"]
     table.upsert(spark.createDataFrame([(None, "n", 4)], schema), ["day", "k"], 3)
     assert table.read().where(F.col("day").isNull()).first()["v"] == 4
+
+
+def test_stored_rows_without_a_key_are_dealt_over_tasks(spark, scratch_dir):
+    table = SnapshotTable(spark, os.path.join(scratch_dir, "keyless"))
+    table.commit(spark.range(200).selectExpr("cast(null as long) as k", "id as v"), 0)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        table.upsert(spark.createDataFrame([(1, -1)], "k long, v long"), ["k"], 1)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    kept = table.read().where("k is null").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in kept) == 200 and len(kept) > 2
+    table.upsert(spark.createDataFrame([(None, -2)], "k long, v long"), ["k"], 2)
+    assert _rows(table.read()) == [(1, -1), (None, -2)]
