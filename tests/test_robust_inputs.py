@@ -135,6 +135,6 @@ def test_readings_are_dealt_out_before_groups_of_one_are_combined(spark):
     from rigledger.operators import quality
 
     readings = spark.createDataFrame([("a-log-1.json", 0, 1, "5", None)] * 3, "log_file string, line_no int, ts long, pw string, landed_at timestamp")
-    for report in [quality.dedupe_power_readings(readings)]:
+    for report in quality.dedupe_power_readings(readings), quality.power_log_quality(readings):
         assert "RebalancePartitions" in report._jdf.queryExecution().optimizedPlan().toString()
     assert quality.dedupe_power_readings(readings).first().copies == 3
