@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import math
 import os
@@ -219,6 +220,25 @@ def test_log_tree_reader_handles_depth_names_and_bad_files(spark, scratch_dir):
     assert bad["ts"] is None and bad["line_no"] is None
 
 
+@pytest.mark.parametrize("glob", [None, "A*"])
+def test_many_small_logs_share_tasks_and_compressed_ones_are_unpacked(spark, scratch_dir, monkeypatch, glob):
+    monkeypatch.setattr(files, "LOG_TREE_TASKS", 1)
+    most = 4 * spark.sparkContext.defaultParallelism
+    for n in range(most + 20):
+        with open(os.path.join(scratch_dir, f"A-log-{n}.json"), "w") as fh:
+            json.dump([{"ts": n, "pw": "é"}], fh, ensure_ascii=False)
+    with gzip.open(os.path.join(scratch_dir, "A-log-x.json.gz"), "wt") as fh:
+        json.dump([{"ts": -1, "pw": "é"}], fh)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1b")  # Spark then gives each file a task of its own
+    try:
+        logs = files.read_power_log_tree(spark, scratch_dir, glob)
+        assert logs.rdd.getNumPartitions() <= most + 1
+        assert sorted((r["ts"], r["pw"]) for r in logs.collect()) == [(n, "é") for n in range(-1, most + 20)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_single_csv_sink_replaces_folder_and_repeats_identically(spark, scratch_dir):
     target = os.path.join(scratch_dir, "out")
     os.makedirs(target)
