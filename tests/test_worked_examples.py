@@ -10,7 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from rigledger.operators import energy, ledger, mining
+from rigledger.operators import energy, ledger, mining, quality
 from rigledger.plans import file_jobs
 from rigledger.sources import files
 
@@ -239,6 +239,18 @@ def test_many_small_logs_share_tasks_and_compressed_ones_are_unpacked(spark, scr
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_ingest_reads_the_log_files_once(spark, scratch_dir, monkeypatch):
+    os.mkdir(f"{scratch_dir}/logs")
+    with open(f"{scratch_dir}/logs/A-log-1.json", "w") as fh:
+        json.dump([{"ts": 1, "pw": "5"}, {"ts": 2, "pw": "-5"}], fh)
+    split, read = quality.ingest_power_logs, []
+    monkeypatch.setattr(quality, "ingest_power_logs", lambda raw: read.extend(raw.inputFiles()) or split(raw))
+    good = file_jobs.ingest_power_logs_job(spark, f"{scratch_dir}/logs", f"{scratch_dir}/good", f"{scratch_dir}/bad")
+    assert read and not any(name.endswith(".json") for name in read)
+    assert [(r["ts"], r["watts"]) for r in good.collect()] == [(1, 5.0)]
+    assert [(r["ts"], r["reason"]) for r in spark.read.parquet(f"{scratch_dir}/bad").collect()] == [(2, "negative_power")]
+
+
 def test_single_csv_sink_replaces_folder_and_repeats_identically(spark, scratch_dir):
     target = os.path.join(scratch_dir, "out")
     os.makedirs(target)
