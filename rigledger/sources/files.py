@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from rigledger.functions.columns import device_id_from_path
 from rigledger.sources.feeds import OTHER_COLUMN_NAMES
+from rigledger.sources.storage import stored
 
 # One record of a power log file.
 POWER_LOG_RECORD = "struct<ts:bigint,pw:string>"
@@ -56,9 +57,12 @@ def csv_layouts(spark: SparkSession, path: str | list[str], columns: list[str])
     """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
     # Only lines that hold every name can be headers; a file's first such line is its header.
+    keys = [_column_key(OTHER_COLUMN_NAMES.get(column, column)) for column in columns]
+    # Squeezing every line of an export would take longer than reading it, so most are ruled out by a plain search.
+    gap = r"(?:\([^)]*\)|[^A-Za-z0-9])*+"
+    likely = F.col("value").rlike("(?is)^" + "".join(f"(?=.*{gap.join(key)})" for key in keys))
     squeezed = F.lower(F.regexp_replace("value", r"\([^)]*\)|[^A-Za-z0-9]", ""))
-    for column in columns:
-        lines = lines.where(squeezed.contains(_column_key(OTHER_COLUMN_NAMES.get(column, column))))
+    lines = lines.where(likely & squeezed.rlike("^" + "".join(f"(?=.*{key})" for key in keys)))
     found: dict[tuple[str, ...], list[str]] = {}
     headers = dict(lines.groupBy("file").agg(F.min_by("value", "at")).collect())
     for file, header in headers.items():
@@ -84,7 +88,7 @@ def _read_csv(spark: SparkSession, files: str | list[str], schema: str | StructT
     value = F.col("value")
     # What is left without its quoted fields holds a quote only where one stays open or stands inside a field.
     unquoted = F.regexp_replace(F.replace(value, F.lit('""'), F.lit("")), r'(^|,)"[^"]*"(?=,|$)', "$1")
-    unsure = unquoted.contains('"') | value.contains("\r") | value.rlike(r"^[\x00-\x20]+$")
+    unsure = (value.contains('"') & unquoted.contains('"')) | value.contains("\r") | value.rlike(r"^[\x00-\x20]+$")
     lines = spark.read.option("lineSep", "\n").text(files)
     whole = {_path_part(r[0]) for r in lines.where(unsure).select("_metadata.file_path").distinct().collect()}
     reader = spark.read.options(**CSV_READ_OPTIONS).options(**options).schema(schema)
@@ -136,11 +140,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Exactly one headed CSV part file, replacing whatever the target folder held.
 
-    The computation before the write stays parallel; only the final write
-    runs as one task (a shuffle into one partition, not ``coalesce(1)``,
-    which would also serialise the stages before it).
+    The rows are first stored by parallel tasks; only the final write runs as
+    one task.  It reads compressed columns, which are far smaller than the rows
+    that a shuffle would bring it.
     """
-    write_csv(df.repartition(1), path)
+    write_csv(in_one_partition(df), path)
+
+
+def in_one_partition(df: DataFrame) -> DataFrame:
+    """``df`` computed and stored by parallel tasks, to be read back by a single one."""
+    return stored(df, compression="zstd").coalesce(1)
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:

@@ -138,3 +138,19 @@ def test_readings_are_dealt_out_before_groups_of_one_are_combined(spark):
     for report in quality.dedupe_power_readings(readings), quality.power_log_quality(readings):
         assert "RebalancePartitions" in report._jdf.queryExecution().optimizedPlan().toString()
     assert quality.dedupe_power_readings(readings).first().copies == 3
+
+
+def test_a_single_file_is_written_from_stored_rows(spark, scratch_dir, monkeypatch):
+    from rigledger.sources import files
+
+    plans, write_csv = [], files.write_csv
+
+    def watched(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write_csv(df, path)
+
+    monkeypatch.setattr(files, "write_csv", watched)
+    files.write_single_csv(spark.range(100, numPartitions=4).selectExpr("id", "id % 3 as rest"), f"{scratch_dir}/report")
+    assert "Exchange" not in plans[0] and "parquet" in plans[0]
+    written = spark.read.option("header", "true").csv(f"{scratch_dir}/report")
+    assert len(written.inputFiles()) == 1 and written.count() == 100
