@@ -158,14 +158,14 @@ class IncrementalDailyReport:
 
     def _landed(self, batch: int, months: list[str | None] | None = None) -> DataFrame:
         """Readings of batches up to ``batch``, only from ``months`` when given (partition pruning)."""
-        stored = self.spark.read.parquet(f"{self.root}/readings").where(F.col("batch") <= batch)
+        landed = self.spark.read.parquet(f"{self.root}/readings").where(F.col("batch") <= batch)
         if months is not None:
             named = [m for m in months if m is not None]
             cond = F.col("reading_month").isin(named) if named else F.lit(False)
             if None in months:
                 cond = cond | F.col("reading_month").isNull()
-            stored = stored.where(cond)
-        return stored.drop("reading_month", "batch")
+            landed = landed.where(cond)
+        return landed.drop("reading_month", "batch")
 
     def apply(self, batch: int, readings: DataFrame) -> None:
         """Apply batch number ``batch`` (0, 1, 2, ... in order) of newly landed readings."""
@@ -176,9 +176,11 @@ class IncrementalDailyReport:
             landed = self._landed(batch)
             self.report.commit(mining.daily_mining_report(landed, self.payouts, self.prices, self.devices), 0)
             return
-        keys = readings.select(
-            utc_day_of_millis("ts").alias("day"), device_id_from_path("log_file").alias("device_id")
-        ).distinct()
+        # Read back from storage, so that the batch isn't sought in its source again for every step.
+        own = self.spark.read.parquet(f"{self.root}/readings").where(F.col("batch") == batch)
+        keys = stored(
+            own.select(utc_day_of_millis("ts").alias("day"), device_id_from_path("log_file").alias("device_id")).distinct()
+        )
         # The months a batch touches are few (bounded by the calendar), so they
         # are listed on the driver and prune the stored readings to those months.
         months = [r[0] for r in keys.select(_month_text(F.col("day"))).distinct().collect()]

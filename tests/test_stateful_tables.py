@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -124,6 +125,25 @@ def test_incremental_report_equals_full_report_and_survives_restart(spark, scrat
     assert _rows(restarted.read()) == _rows(expected)
 
 
+def test_a_batch_is_taken_from_its_source_once(spark, scratch_dir):
+    taken = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            taken.add(len(batch))
+            yield batch
+
+    at = datetime(2021, 5, 3)
+    none = spark.createDataFrame([], PAYOUTS_SCHEMA)
+    prices = spark.createDataFrame([], "snapped_at string, price string")
+    job = IncrementalDailyReport(spark, f"{scratch_dir}/state", none, prices, spark.createDataFrame([], "id string, name string"))
+    for batch in range(2):
+        rows = [(f"A/A-log-{batch}.json", n, MAY_1 + n, "100", at) for n in range(5)]
+        job.apply(batch, spark.createDataFrame(rows, READINGS_SCHEMA).mapInPandas(count, READINGS_SCHEMA))
+    assert taken.value == 10
+    assert [r.reading_count for r in job.read().collect()] == [10]
+
+
 def test_ledger_upsert_matches_its_statement(spark, data_root, scratch_dir):
     from rigledger.operators.sql import sql_text
     from rigledger.plans import ledger_jobs
