@@ -17,7 +17,7 @@ from rigledger.functions.columns import (
     iso_instant,
     ledger_day,
     local_text_to_epoch,
-    exact_parts,
+    number_parts,
     exact_sum,
     parts_to_number,
     sum_of_parts,
@@ -171,7 +171,7 @@ def ledger_coin_balances(ledger: DataFrame) -> DataFrame:
         ledger.select(
             norm_text("coin").alias("coin"),
             ledger_day("date").alias("day"),
-            exact_parts("amount").alias("amount"),
+            number_parts("amount").alias("amount"),
         )
         .where(F.col("day").isNotNull() & F.col("amount").isNotNull())
         .groupBy("coin", "day")
