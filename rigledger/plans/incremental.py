@@ -18,7 +18,7 @@ from rigledger.functions.columns import device_id_from_path, utc_day_of_millis,
 from rigledger.operators import mining
 from rigledger.sources.files import read_table_or_none
 from rigledger.sources.snapshots import SnapshotTable, month_of
-from rigledger.sources.storage import stored
+from rigledger.sources.storage import partition_files_open, stored
 
 PARTITION_COLUMNS = ["year", "month"]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for a null
@@ -146,15 +146,18 @@ class IncrementalDailyReport:
         Rewriting the same batch replaces exactly its own partitions, so a
         re-run after a stop adds nothing twice.
         """
-        (
+        rows = (
             readings.select("log_file", "line_no", "ts", "pw", "landed_at")
             .withColumns({"reading_month": _month_text(utc_day_of_millis("ts")), "batch": F.lit(batch)})
             .hint("rebalance", "reading_month")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("reading_month", "batch")
-            .parquet(f"{self.root}/readings")
         )
+        with partition_files_open(self.spark):
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("reading_month", "batch")
+                .parquet(f"{self.root}/readings")
+            )
 
     def _landed(self, batch: int, months: list[str | None] | None = None) -> DataFrame:
         """Readings of batches up to ``batch``, only from ``months`` when given (partition pruning)."""

@@ -144,6 +144,33 @@ def test_a_batch_is_taken_from_its_source_once(spark, scratch_dir):
     assert [r.reading_count for r in job.read().collect()] == [10]
 
 
+def _plans_writing(spark, path):
+    """Final plans, as text, of all statements of the session that wrote to the folder ``path``."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    return [p for p in plans if f"Arguments: file:{path}," in p]
+
+
+def test_a_batch_of_many_months_is_stored_without_sorting_it(spark, scratch_dir):
+    at = datetime(2024, 5, 3)
+    # Twenty months, more than a task keeps files open for, readings without a time, without power, and repeated ones.
+    times = [MAY_1 + n * 31 * DAY_MS for n in range(20)] + [None, MAY_1, MAY_1]
+    readings = [(f"A/A-log-{n % 3}.json", n, ts, None if n == 4 else "100", at) for n, ts in enumerate(times)] * 2
+    readings = spark.createDataFrame(readings, READINGS_SCHEMA)
+    payouts = spark.createDataFrame([], PAYOUTS_SCHEMA)
+    prices = spark.createDataFrame([], "snapped_at string, price string")
+    devices = spark.createDataFrame([("A", "Rig A")], "id string, name string")
+    job = IncrementalDailyReport(spark, f"{scratch_dir}/state", payouts, prices, devices)
+    job.apply(0, readings)
+    plans = _plans_writing(spark, f"{scratch_dir}/state/readings")
+    assert len(plans) == 1 and "Sort" not in plans[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    kept = spark.read.parquet(f"{scratch_dir}/state/readings").select(readings.columns)
+    assert _rows(kept) == _rows(readings)
+    assert _rows(job.read()) == _rows(mining.daily_mining_report(readings, payouts, prices, devices))
+
+
 def test_ledger_upsert_matches_its_statement(spark, data_root, scratch_dir):
     from rigledger.operators.sql import sql_text
     from rigledger.plans import ledger_jobs
