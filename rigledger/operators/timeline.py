Shuffle readings once for time-weighted daily energy

Symptom: time_weighted_daily_energy shuffles 534 MB for 0.06 GB of input.
Evidence: Readings were dealt out by device and time to drop repeated times, a second time for the first reading of each hour, and a third time by device and hour to find the next reading (125, 63 and 206 MB).
Fix: Readings are dealt out once, by device and day. Equal times are ordered by watts there: all but the largest hold for 0 ms, so they need no grouping. The first reading of each day is found before the shuffle.
Effect: at 1 GB of input CPU 1263 -> 653 s, shuffle 8.69 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 805 -> 549 MB; at 6 GB of input CPU 5847 -> 2929 s, shuffle 56.09 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 6.88 -> 6.88 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 805 -> 377 MB; with hot keys, at 1 GB of input CPU 1210 -> 676 s, shuffle 8.69 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 805 -> 549 MB.

@@ -5,10 +5,10 @@ would put all of a device's readings into one task, and one device may hold
 a large share of all rows.  Instead the successor is found in two levels:
 
 1. inside each (device, time bucket) with a window ordered by ts (buckets
-   are one hour by default, so a task sorts at most one device-hour);
+   are one hour by default, one day for time-weighted energy);
 2. for the last reading of a bucket, the first reading of the device's next
    non-empty bucket, found with a window over the per-bucket summary (one
-   row per device-hour, bounded by the calendar, not by the data volume).
+   row per device and bucket, bounded by the calendar, not by the data volume).
 
 The bucket is monotone in ts, so the two levels together give exactly the
 global order of each device's readings.
@@ -30,13 +30,14 @@ from rigledger.functions.columns import (
 from rigledger.operators.ordered import with_last_before
 
 
-def with_next_ts(points: DataFrame, bucket_ms: int = MILLIS_PER_HOUR) -> DataFrame:
+def with_next_ts(points: DataFrame, bucket_ms: int = MILLIS_PER_HOUR, ties: str | None = None) -> DataFrame:
     """Add ``next_ts``: the next larger ts of the same device (null for the last one).
 
-    ``points`` holds distinct (device_id, ts) rows and any payload columns.
+    ``points`` holds distinct (device_id, ts) rows and any payload columns.  If rows of one device and ts
+    may repeat, ``ties`` names the column that orders them: all but the last then get their own ts.
     """
     bucketed = points.withColumn("bucket", F.floor(F.col("ts") / F.lit(bucket_ms)))
-    in_bucket = Window.partitionBy("device_id", "bucket").orderBy("ts")
+    in_bucket = Window.partitionBy("device_id", "bucket").orderBy("ts", *([ties] if ties else []))
     local = bucketed.withColumn("next_ts", F.lead("ts").over(in_bucket))
     firsts = bucketed.groupBy("device_id", "bucket").agg(F.min("ts").alias("first_ts"))
     across = Window.partitionBy("device_id").orderBy("bucket")
@@ -82,10 +83,10 @@ def time_weighted_daily_energy(readings: DataFrame, max_hold_ms: int = MILLIS_PE
         readings.where(F.col("ts").isNotNull())
         .select(device_id_from_path("log_file").alias("device_id"), "ts", to_number("pw").alias("watts"))
         .where(F.col("watts").isNotNull())
-        .groupBy("device_id", "ts")
-        .agg(F.max("watts").alias("watts"))
     )
-    held = with_next_ts(points).where(F.col("next_ts").isNotNull())
+    # Of equal times only the largest watts hold for longer than 0 ms, so they needn't be grouped first.  Whole days
+    # stay together, which leaves one row per device-day to find the next bucket and to add up.
+    held = with_next_ts(points, MILLIS_PER_DAY, ties="watts").where(F.col("next_ts") > F.col("ts"))
     end = F.least(F.col("next_ts"), F.col("ts") + F.lit(max_hold_ms))
     midnight = (F.floor(F.col("ts") / F.lit(MILLIS_PER_DAY)) + 1) * F.lit(MILLIS_PER_DAY)
     first_part = F.least(end, midnight) - F.col("ts")

@@ -85,3 +85,18 @@ def test_gaps_and_held_time_cross_bucket_boundaries(spark):
     assert abs(got0["covered_hours"] - day0 / HOUR) < 1e-12
     assert abs(got1["covered_hours"] - day1 / HOUR) < 1e-12
     assert abs(got0["energy_wh"] - 100 * day0 / HOUR) < 1e-9
+
+
+def test_repeated_times_hold_once_with_the_largest_watts_and_travel_once(spark):
+    # Made-up readings: times that come two and three times, also at midnight and as the last one, and unreadable ones.
+    rows = [("a/A-log-1.json", ts, pw) for ts, pw in (
+        (0, "50"), (0, " 100 "), (0, "100"), (HOUR // 2, "7"), (HOUR // 2, None), (HOUR // 2, "x"),
+        (23 * HOUR + HOUR // 2, "-5"), (23 * HOUR + HOUR // 2, "10"), (24 * HOUR, "20"), (24 * HOUR, "30"),
+        (24 * HOUR + HOUR // 2, "9"), (24 * HOUR + HOUR // 2, "900"), (None, "1"),
+    )] + [("a/B-log-1.json", 5, "1"), ("a/B-log-2.json", 5, "2")]
+    energy = timeline.time_weighted_daily_energy(spark.createDataFrame(rows, "log_file string, ts long, pw string"))
+    got = sorted((r["device_id"], str(r["day"]), r["covered_hours"], r["energy_wh"]) for r in energy.collect())
+    assert got == [("A", "1970-01-01", 2.0, 62.0), ("A", "1970-01-02", 0.5, 15.0)]
+    # Readings are dealt out once, by device and day; all other exchanges come after an aggregate.
+    plan = energy._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate") == 4 and "max(watts" not in plan
